@@ -48,7 +48,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -86,7 +86,8 @@ def assert_matches_sql(df, root: str, sql: str, ordered: bool = False) -> int:
     want = [tuple(_norm(v) for v in r) for r in res.fetchall()]
     assert names == cols, f"columns differ: {cols} vs {names}"
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    key = lambda r: tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x))
+                          for x in r)
     if not ordered:
         got, want = sorted(got, key=key), sorted(want, key=key)
     bad = [(g, w) for g, w in zip(got, want) if not all(_close(a, b) for a, b in zip(g, w))]
