@@ -1,8 +1,8 @@
 """Feature preparation: statistics, scaling, variance selection, encodings and splits.
 
 Statistics are one global aggregate (a partial aggregate per task, one row at
-the end) joined back as a broadcast of that single row, so scaling a frame of
-any length costs one extra pass and no shuffle of the frame itself.
+the end) whose values are inlined as literals, so scaling a frame of any length
+costs one extra pass and no shuffle of the frame itself.
 """
 
 from __future__ import annotations
@@ -32,9 +32,20 @@ def _stats_row(df: DataFrame, columns: list[str], kinds: dict[str, callable]) ->
     return df.agg(*[fn(c).alias(f"{c}\u0001{k}") for c in columns for k, fn in kinds.items()])
 
 
-def _with_stats(df: DataFrame, stats_row: DataFrame) -> DataFrame:
-    # The statistics are one row: broadcasting it is bounded whatever the frame size.
-    return df.crossJoin(F.broadcast(stats_row))
+def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the values of a one-row aggregate to every row as typed literals.
+
+    The aggregate is a few numbers per column (bounded model state), so it is
+    read once and inlined into the projection: no join, and the scaling
+    expressions stay inside whole-stage code generation.
+    """
+    row = one_row.first()
+    values = row.asDict() if row is not None else {c: None for c in one_row.columns}
+    return df.select("*", *[F.lit(values[f.name]).cast(f.dataType).alias(f.name)
+                            for f in one_row.schema.fields])
+
+
+_with_stats = with_constants
 
 
 def mean_normalise(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,6 +13,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.operators.prep import with_constants
+
 
 def column_pairs(columns: list[str]) -> list[tuple[str, str]]:
     """Pairs c1 < c2 in byte order."""
@@ -89,8 +91,8 @@ def anomaly_explanation(df: DataFrame, columns: list[str], label: str = "label",
                         key: str = "key") -> DataFrame:
     """Per anomalous row a and pair: (sum over normal rows |c1 - c2| + |a.c1 - a.c2|) / (N + 1).
 
-    The normal-row sums are one aggregate row; only the anomalous rows are
-    crossed with it (broadcast of one row), never normal x anomalous pairs.
+    The normal-row sums are one aggregate row inlined into the anomalous rows,
+    so no normal x anomalous pair is ever formed.
     """
     pairs = column_pairs(columns)
     normal = df.where(F.col(label) == 0).agg(
@@ -98,7 +100,7 @@ def anomaly_explanation(df: DataFrame, columns: list[str], label: str = "label",
         *[F.coalesce(F.sum(F.abs(F.col(a) - F.col(b))), F.lit(0.0)).alias(f"{a}\u0001{b}")
           for a, b in pairs])
     anomalies = df.where(F.col(label) == 1)
-    joined = anomalies.crossJoin(F.broadcast(normal))
+    joined = with_constants(anomalies, normal)
     entries = [F.struct(F.lit(a).alias("c1"), F.lit(b).alias("c2"),
                         ((F.col(f"`{a}\u0001{b}`") + F.abs(F.col(a) - F.col(b)))
                          / (F.col("_n") + F.lit(1))).alias("distance")) for a, b in pairs]

@@ -29,7 +29,10 @@ def chunked_lag(df: DataFrame, by: list[str], order: list[str], value: str, ms:
         F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_last"))
     carry = last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy("_chunk"))).drop("_last")
-    joined = df.join(carry, [*by, "_chunk"], "left")
+    # Series columns may be null (null is a value of its own), so the join is null-safe.
+    carry = carry.select(*[F.col(c).alias(f"_k_{c}") for c in by], "_chunk", "_carry")
+    cond = [df["_chunk"] == carry["_chunk"]] + [df[c].eqNullSafe(carry[f"_k_{c}"]) for c in by]
+    joined = df.join(carry, cond, "left").drop(carry["_chunk"]).drop(*[f"_k_{c}" for c in by])
     prev: Column = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
     return joined.withColumn(out, prev).drop("_chunk", "_prev", "_pos", "_carry")
 
