@@ -32,10 +32,11 @@ def ms_between(ts: str | Column, lo_ms: int | None, hi_ms: int | None) -> Column
     return pred
 
 
-def bucket_key(ms: str | Column, width_ms: int) -> Column:
+def bucket_key(ms: str | Column, width_ms: int | Column) -> Column:
     """Start of the fixed-width bucket holding an epoch-ms value: ms - (ms mod width)."""
     m = _c(ms)
-    return m - F.pmod(m, F.lit(int(width_ms)))
+    w = width_ms if isinstance(width_ms, Column) else F.lit(int(width_ms))
+    return m - F.pmod(m, w)
 
 
 def wall_clock(ts: str | Column, tz: str = "UTC") -> Column:
