@@ -59,3 +59,35 @@ def dense_row_ids(df: DataFrame, order: list[Column], name: str = "row_id") -> D
     out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return (out.withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(1))
             .drop("_part", "_mono", "_pos", "_offset"))
+
+
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], null_safe: list[str],
+               how: str = "left") -> DataFrame:
+    """Join on ``keys``; the ``null_safe`` ones treat null as a value of its own."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) if c in null_safe else left[c] == r[f"_r_{c}"]
+            for c in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in keys])
+
+
+def chunked_prefix_max(df: DataFrame, by: list[str], order: str, value: str, out: str,
+                       chunk_us: int = 6 * 3_600_000_000) -> DataFrame:
+    """Add ``out`` = max of ``value`` over the rows of the same series whose ``order``
+    (a timestamp) is strictly smaller; null for the earliest rows.
+
+    Rows are first reduced to one per distinct order value; the running maximum
+    runs per (series, time chunk) and each chunk adds the maximum of all earlier
+    chunks, from a small per-chunk summary. The series never lands in one task.
+    """
+    g = df.groupBy(*by, order).agg(F.max(value).alias("_m"))
+    g = g.withColumn("_chunk", F.floor(F.unix_micros(order) / F.lit(chunk_us)).cast("bigint"))
+    inner = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    g = g.withColumn("_in", F.max("_m").over(inner))
+    chunks = g.groupBy(*by, "_chunk").agg(F.max("_m").alias("_cm"))
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.withColumn("_carry", F.max("_cm").over(before)).drop("_cm")
+    g = _join_keys(g, carry, [*by, "_chunk"], by)
+    g = g.select(*by, order, F.greatest("_in", "_carry").alias(out))
+    return _join_keys(df, g, [*by, order], by)
