@@ -1,2 +1,5 @@
-"""Structured Streaming jobs: event-time histograms, point detection, model scoring
-and alert throttling with keyed state."""
+"""Structured Streaming jobs: event-time buckets, point detection and alert throttling.
+
+Each stream has a batch twin over the same rows; a finite run of the stream
+plus the buckets still open at its end equals the twin's result.
+"""
