@@ -239,9 +239,24 @@ def isolation_forest(df: DataFrame, id_cols: list[str], features: list[str], tre
 
     forest = sample.groupBy("tree").applyInPandas(
         grow, "tree int, node long, feature int, split double, left long, right long, size long")
+    forest = forest.withColumn("psi", F.lit(psi).cast("int"))
+    scored = score_forest(df, features, forest, trees * 2 * psi)
+    cut = scored.agg(F.percentile_approx("score", 1.0 - contamination, 100_000)).first()[0]
+    return forest.withColumn("threshold", F.lit(cut).cast("double")), scored.withColumn(
+        "anomaly", F.col("score") >= F.lit(cut))
+
+
+def score_forest(df: DataFrame, features: list[str], forest: DataFrame,
+                 max_nodes: int = 1_000_000) -> DataFrame:
+    """Add the isolation score of every row from a forest's node rows.
+
+    The forest is bounded model state (trees x at most 2 x samples nodes, checked),
+    read once and shipped to each task; rows are scored where they lie.
+    """
     nodes = forest.orderBy("tree", "node").collect()
-    if len(nodes) > trees * 2 * psi:
-        raise RuntimeError("isolation forest larger than its bound")
+    if len(nodes) > max_nodes:
+        raise RuntimeError(f"isolation forest of {len(nodes)} nodes exceeds {max_nodes}")
+    psi = int(nodes[0]["psi"]) if nodes else 1
     by_tree: dict[int, list] = {}
     for r in nodes:
         by_tree.setdefault(r.tree, []).append((r.node, r.feature, r.split, r.left, r.right, r.size))
@@ -251,14 +266,15 @@ def isolation_forest(df: DataFrame, id_cols: list[str], features: list[str], tre
     def score(it):
         for pdf in it:
             x = pdf[features].to_numpy(float)
-            mean = np.mean([_path_lengths(x, t) for t in arrays], axis=0) if len(x) else np.array([])
+            if len(x) and arrays:
+                mean = np.mean([_path_lengths(x, t) for t in arrays], axis=0)
+            else:
+                mean = np.zeros(len(x))
             yield pdf.assign(score=np.power(2.0, -mean / norm) if norm > 0 else 0.5)
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields]
                        + ["score double"])
-    scored = df.mapInPandas(score, schema)
-    cut = scored.agg(F.percentile_approx("score", 1.0 - contamination, 100_000)).first()[0]
-    return forest, scored.withColumn("anomaly", F.col("score") >= F.lit(cut))
+    return df.mapInPandas(score, schema)
 
 
 # ---------------------------------------------------------------- DBSCAN
