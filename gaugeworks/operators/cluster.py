@@ -291,6 +291,9 @@ def _cells(pts: DataFrame, features: list[str], eps: float) -> DataFrame:
         axes = [F.col(f) for f in features] + [F.lit(0.0)] * (3 - len(features))
         return pts.select("*", *[F.floor(a / eps).cast("long").alias(f"_g{i}")
                                  for i, a in enumerate(axes)])
+    if pts.limit(2).count() < 2:
+        # A single point (or none) has no principal axes; one cell holds it.
+        return pts.select("*", *[F.lit(0).cast("long").alias(f"_g{i}") for i in range(3)])
     vec = assemble(pts, features, "_v")
     pca = PCA(k=3, inputCol="_v", outputCol="_p").fit(vec)
     proj = pca.transform(vec).withColumn("_pa", vector_to_array("_p")).drop("_v", "_p")

@@ -141,7 +141,7 @@ def grid_search(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     ev = MulticlassClassificationEvaluator(labelCol="_y", predictionCol="prediction",
                                            metricName="accuracy")
     cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=ev, foldCol="_fold",
-                        parallelism=4, seed=SEED).fit(rows)
+                        numFolds=folds, parallelism=4, seed=SEED).fit(rows)
     out = []
     for pm, score in zip(grid, cv.avgMetrics):
         vals = {p.name: v for p, v in pm.items()}

@@ -9,10 +9,13 @@ def test_train_then_detect_isolation_forest(spark, tmp_path):
     trained = j.train_cluster_model_job(spark, root, "isolation_forest", "t1")
     assert trained.count() > 0 and trained.where("anomaly").count() >= 1
     out = str(tmp_path / "anomalies")
-    first = j.detect_with_model_job(spark, root, "isolation_forest", "t1", out=out, cycle="c1")
-    again = j.detect_with_model_job(spark, root, "isolation_forest", "t1", out=out, cycle="c1")
-    assert first.count() == again.count()
-    assert spark.read.parquet(out).count() == first.count()
+    first = j.detect_with_model_job(spark, root, "isolation_forest", "t1", out=out,
+                                    cycle="c1").count()
+    # A rerun of the same cycle replaces that cycle's rows instead of adding more.
+    again = j.detect_with_model_job(spark, root, "isolation_forest", "t1", out=out,
+                                    cycle="c1").count()
+    assert first == again
+    assert spark.read.parquet(out).count() == first
 
 
 def test_train_then_detect_kmeans(spark, tmp_path):
