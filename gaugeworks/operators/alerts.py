@@ -4,10 +4,12 @@ Throttling is a sequential rule per alert rule: a fire is kept when it comes at
 least ``gap`` after the last kept fire. The decision for one fire depends on all
 earlier decisions of the same rule, so each rule's fires are walked in time
 order by one pandas function (``applyInPandas`` grouped by rule; Arrow batches,
-no per-row Python calls). A rule's group holds its fires only, which the
-watcher's fixed cadence bounds (one fire per host per evaluation); rules spread
-over all tasks. The same walk, with the last kept time carried as state, is the
-streaming form.
+no per-row Python calls). Fires at one instant are decided together: only the
+first of them (smallest fire_id) can be kept, because the others follow it by
+zero seconds. So the walk runs over the distinct fire times of a rule, after a
+map-side aggregate, and a rule's group is bounded by its time span over the
+watcher's 10-second cadence however many hosts fire at once. The same walk,
+with the last kept time carried as state, is the streaming form.
 """
 
 from __future__ import annotations
@@ -37,15 +39,20 @@ def _us(s: pd.Series) -> np.ndarray:
 
 def throttle(fires: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Kept fires: per rule, in order of ts then fire_id, at most one per ``gap_s``."""
+    if gap_s <= 0:
+        raise ValueError("the throttle gap must be positive")
     gap_us = gap_s * 1_000_000
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "fire_id"], kind="mergesort")
+        pdf = pdf.sort_values("ts", kind="mergesort")
         return pdf[keep_mask(_us(pdf["ts"]), gap_us)]
 
     rows = fires.where(F.col("rule").isNotNull() & F.col("ts").isNotNull()).select(
         "fire_id", "rule", "host", "ts", "value")
-    return rows.groupBy("rule").applyInPandas(walk, FIRE_SCHEMA)
+    instants = rows.groupBy("rule", "ts").agg(F.min("fire_id").alias("fire_id"))
+    kept = instants.groupBy("rule").applyInPandas(walk, "rule string, ts timestamp, fire_id long")
+    return rows.join(kept.select("fire_id"), "fire_id", "left_semi").select(
+        "fire_id", "rule", "host", "ts", "value")
 
 
 def top_hosts(per_host: DataFrame, by: str, value: str, n: int = 10) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.prep import with_constants
@@ -301,18 +301,50 @@ def _cells(pts: DataFrame, features: list[str], eps: float) -> DataFrame:
                                        for i in range(3)])
 
 
-def _neighbourhoods(cells: DataFrame, extra: list[str]) -> DataFrame:
-    """Rows grouped by home cell: its own points as queries and every point of the 27
-    surrounding cells as members."""
+_G = ["_g0", "_g1", "_g2"]
+# Largest cell plan that is shipped whole to every task instead of joined by a shuffle.
+BROADCAST_CELLS = 1_000_000
+
+
+def _offsets() -> Column:
+    return F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
+
+
+def _block_plan(cells: DataFrame, block: int) -> DataFrame:
+    """Per occupied cell: into how many query parts (``_qp``) and member parts (``_mp``)
+    its neighbourhood is cut, so that a group holds about ``block`` points of each.
+
+    A dense cell (one behaviour shared by a large share of the rows) would
+    otherwise be a single group of unbounded size. Cut into parts, every
+    (query part, member part) pair is one group, and each pair of points is
+    still compared exactly once.
+    """
+    sizes = cells.groupBy(*_G).agg(F.count(F.lit(1)).alias("_n"))
+    spread = sizes.select(F.explode(_offsets()).alias("_o"), *_G, "_n").select(
+        *[(F.col(f"_g{i}") + F.col("_o")[i]).alias(f"_g{i}") for i in range(3)], "_n")
+    members = spread.groupBy(*_G).agg(F.sum("_n").alias("_m"))
+    return sizes.join(members, _G).select(
+        *_G, F.ceil(F.col("_n") / F.lit(block)).cast("int").alias("_qp"),
+        F.ceil(F.col("_m") / F.lit(block)).cast("int").alias("_mp"))
+
+
+def _neighbourhoods(cells: DataFrame, extra: list[str], plan: DataFrame,
+                    members_where: Column | None = None) -> DataFrame:
+    """Rows of the neighbourhood groups (home cell, query part, member part): the home
+    cell's points of one query part as queries, and the points of one member part
+    of the 27 surrounding cells as members. Only occupied cells are homes."""
     keep = ["_id", *extra]
-    q = cells.select(*keep, "_g0", "_g1", "_g2", F.lit(True).alias("_q"))
-    offs = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
-    m = cells.select(*keep, F.explode(offs).alias("_o"), "_g0", "_g1", "_g2").select(
-        *keep, *[(F.col(f"_g{i}") + F.col("_o")[i]).alias(f"_g{i}") for i in range(3)],
+    q = cells.select(*keep, *_G).join(plan, _G).select(
+        *keep, *_G, F.pmod(F.xxhash64("_id"), F.col("_qp")).cast("int").alias("_qs"),
+        F.explode(F.sequence(F.lit(0), F.col("_mp") - 1)).alias("_ms"),
+        F.lit(True).alias("_q"))
+    src = cells if members_where is None else cells.where(members_where)
+    m = src.select(*keep, F.explode(_offsets()).alias("_o"), *_G).select(
+        *keep, *[(F.col(f"_g{i}") + F.col("_o")[i]).alias(f"_g{i}") for i in range(3)])
+    m = m.join(plan, _G).select(
+        *keep, *_G, F.explode(F.sequence(F.lit(0), F.col("_qp") - 1)).alias("_qs"),
+        F.pmod(F.xxhash64("_id", F.lit(1)), F.col("_mp")).cast("int").alias("_ms"),
         F.lit(False).alias("_q"))
-    # Only occupied cells get a group: members are not sent to empty neighbours.
-    occupied = cells.select("_g0", "_g1", "_g2").distinct()
-    m = m.join(occupied, ["_g0", "_g1", "_g2"], "left_semi")
     return q.unionByName(m)
 
 
@@ -321,7 +353,7 @@ def _empty(**cols: str) -> pd.DataFrame:
 
 
 def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float = 0.9,
-           min_pts: int = 10) -> DataFrame:
+           min_pts: int = 10, block: int = 4096) -> DataFrame:
     """Density clustering with exact Euclidean neighbourhoods; adds ``label`` (clusters
     0, 1, ... in order of their smallest ``id_cols`` core, -1 noise) and ``is_core``.
 
@@ -329,16 +361,22 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
     links cores within eps inside each neighbourhood and emits, per local
     component, one star of (point, smallest point) edges instead of every pair.
     Stars from overlapping neighbourhoods are merged by min-label propagation,
-    checkpointed each round, until no label changes.
+    checkpointed each round, until no label changes. Neighbourhoods of dense
+    cells are cut into parts of about ``block`` points (see ``_block_plan``),
+    so no group grows with the data.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     # Point ids follow the id order (range-partitioned numbering, no single-task window).
     base = dense_row_ids(df.select(*id_cols, *features), [F.col(c) for c in id_cols], "_id")
     base = base.withColumn("_id", F.col("_id") - 1).checkpoint(eager=True)
-    cells = _cells(base.select("_id", *features), features, eps)
-    hood = _neighbourhoods(cells, list(features))
+    cells = _cells(base.select("_id", *features), features, eps).checkpoint(eager=True)
+    plan = _block_plan(cells, block).checkpoint(eager=True)
+    if plan.count() <= BROADCAST_CELLS:
+        plan = F.broadcast(plan)
+    hood = _neighbourhoods(cells, list(features), plan)
     eps2 = eps * eps
+    groups = [*_G, "_qs", "_ms"]
 
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
         qs = pdf[pdf["_q"]]
@@ -351,9 +389,11 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
             n[s:s + 512] = (d2 <= eps2).sum(axis=1)
         return pd.DataFrame({"_id": qs["_id"].to_numpy(), "_n": n})
 
-    counts = hood.groupBy("_g0", "_g1", "_g2").applyInPandas(count, "_id long, _n long")
+    counts = (hood.groupBy(*groups).applyInPandas(count, "_id long, _n long")
+              .groupBy("_id").agg(F.sum("_n").alias("_n")))
     core = counts.select("_id", (F.col("_n") >= min_pts).alias("_core")).checkpoint(eager=True)
-    hood2 = _neighbourhoods(cells.join(core, "_id"), [*features, "_core"])
+    # Only core points link anything, so only they travel as members.
+    hood2 = _neighbourhoods(cells.join(core, "_id"), [*features, "_core"], plan, F.col("_core"))
 
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
         qs, ms = pdf[pdf["_q"]], pdf[~pdf["_q"] & pdf["_core"]]
@@ -364,6 +404,8 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
         qid, mid = qs["_id"].to_numpy(), ms["_id"].to_numpy()
         qcore = qs["_core"].to_numpy()
         parent = {int(i): int(i) for i in mid}
+        for i in qid[qcore]:
+            parent.setdefault(int(i), int(i))
 
         def find(a):
             while parent[a] != a:
@@ -389,7 +431,7 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
                  for h in {find(int(x)) for x in hits}]
         return pd.DataFrame(rows, columns=["_id", "_to", "_kind"]) if rows else empty
 
-    edges = hood2.groupBy("_g0", "_g1", "_g2").applyInPandas(
+    edges = hood2.groupBy(*groups).applyInPandas(
         link, "_id long, _to long, _kind string").checkpoint(eager=True)
     core_edges = edges.where(F.col("_kind") == "core").select("_id", "_to").distinct()
     both = core_edges.unionByName(core_edges.select(F.col("_to").alias("_id"),

@@ -93,11 +93,12 @@ def _brute_dbscan(x, eps, min_pts):
     return label, core
 
 
-@pytest.mark.parametrize("data", ["odd", "sf0.01"])
-def test_dbscan_matches_brute_force(spark, data):
+@pytest.mark.parametrize("data,block", [("odd", 4096), ("sf0.01", 4096), ("sf0.01", 37)])
+def test_dbscan_matches_brute_force(spark, data, block):
+    # A small block cuts the dense cells into many query and member parts.
     root = data_dir(data)
     z = md.standardised_frame(spark, root)
-    out = cl.dbscan(z, md.IDS, F11, 0.9, 10).orderBy(*md.IDS)
+    out = cl.dbscan(z, md.IDS, F11, 0.9, 10, block=block).orderBy(*md.IDS)
     rows, x = _arrays(out, F11)
     label, core = _brute_dbscan(x, 0.9, 10)
     assert [r.label for r in rows] == label.tolist()
