@@ -80,13 +80,17 @@ HOST_MINUTE_FEATURES = ("buffered", "cached", "free", "longterm", "midterm", "rx
 def host_minute_frame(docs: DataFrame) -> DataFrame:
     """Per-host, per-minute averages of the 11 system fields; incomplete minutes dropped.
 
-    The pivot is keyed by (host, minute), a key with many values, so the
-    aggregate spreads over all reducers even when one host is hot.
+    Each field's average is a conditional average in one aggregate keyed by
+    (host, minute), so the frame costs one shuffle after de-duplication, with a
+    map-side partial step; the key has many values, so the aggregate spreads
+    over all reducers even when one host is hot.
     """
-    docs = docs.where(F.col("host").isNotNull())
-    cells = family_cells(docs, SYSTEM, MINUTE)
-    wide = (cells.groupBy("host", F.col("key").alias("minute"))
-            .pivot("field", list(HOST_MINUTE_FEATURES)).agg(F.first("v", ignorenulls=True)))
+    rows = label_families(docs.where(F.col("host").isNotNull()), SYSTEM, restrict=True)
+    rows = unique_docs(rows.select("doc_id", "metric", "host", "field", "value",
+                                   bucket_key(epoch_ms("ts"), MINUTE).alias("minute")))
+    wide = rows.groupBy("host", "minute").agg(
+        *[F.avg(F.when(F.col("field") == c, F.col("value"))).alias(c)
+          for c in HOST_MINUTE_FEATURES])
     complete = F.lit(True)
     for c in HOST_MINUTE_FEATURES:
         complete = complete & F.col(c).isNotNull()
