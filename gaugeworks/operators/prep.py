@@ -161,19 +161,28 @@ def one_hot(df: DataFrame, columns: list[str], cap: int = MAX_CATEGORIES) -> Dat
     return df.select(*keep, *[e.alias(n) for n, e in new])
 
 
+# Largest value dictionary numbered in one task and shipped whole to every task.
+MAX_BROADCAST_VALUES = 100_000
+
+
 def label_encode(df: DataFrame, col: str, out: str) -> DataFrame:
     """Integer index of each non-null value in byte order of the values present.
 
-    The dictionary is built from the distinct values (one aggregate), numbered
-    with a window over those few rows, and joined back by broadcast only when it
-    is small; otherwise the join shuffles.
+    The dictionary is built from the distinct values (one aggregate). A small
+    one is numbered with a window over its few rows and joined back by
+    broadcast; a large one is numbered by range partitions (no single-task
+    window) and joined with a shuffle.
     """
     values = df.where(F.col(col).isNotNull()).select(col).distinct()
-    ordered = values.withColumn(
-        out, (F.row_number().over(Window.orderBy(F.col(col).cast("binary"))) - 1).cast("int"))
     n = values.count()
-    side = F.broadcast(ordered) if n <= 100_000 else ordered
-    return df.join(side, col, "left")
+    if n <= MAX_BROADCAST_VALUES:
+        ordered = values.withColumn(
+            out, (F.row_number().over(Window.orderBy(F.col(col).cast("binary"))) - 1).cast("int"))
+        return df.join(F.broadcast(ordered), col, "left")
+    from gaugeworks.operators.series import dense_row_ids
+    ordered = dense_row_ids(values, [F.col(col).cast("binary")], "_rid")
+    ordered = ordered.select(col, (F.col("_rid") - 1).cast("int").alias(out))
+    return df.join(ordered, col, "left")
 
 
 def holdout_side(key: str, ratio: float, seed: int, buckets: int = 10_000):

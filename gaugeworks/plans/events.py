@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.timecols import bucket_key, epoch_ms, ms_between
 from gaugeworks.operators.buckets import bucket_spine, gapfilled_histogram
 from gaugeworks.operators.prep import label_encode as encode
+from gaugeworks.operators.prep import one_hot
 from gaugeworks.sources.sinks import EmptyFrame
 from gaugeworks.sources.tables import read_table
 
@@ -84,6 +85,19 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
         "event_id", "component", "component_index")
 
 
+def one_hot_events(spark: SparkSession, root: str,
+                   columns: tuple[str, ...] = ("component", "method")) -> DataFrame:
+    """Complex events with their categorical columns one-hot encoded for model input.
+
+    Each string column becomes one 0/1 column per value present, named
+    ``<column>=<value>`` and ordered by name; a null value is 0 everywhere. The
+    value lists come from one distinct aggregate per column with a checked cap,
+    and the encoding itself is a map-only projection.
+    """
+    df = events(spark, root).select("event_id", "ts", "ms", *columns)
+    return one_hot(df, list(columns))
+
+
 LABEL_ENCODE_SQL = """
 WITH d AS (SELECT component, CAST(row_number() OVER (ORDER BY component) - 1 AS INTEGER) AS component_index
            FROM (SELECT DISTINCT component FROM cep_events WHERE component IS NOT NULL))
