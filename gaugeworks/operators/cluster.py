@@ -117,6 +117,7 @@ def gaussian_mixture(df: DataFrame, features: list[str], k: int = 6, seed: int =
                      quantile: float = 0.01):
     """(model, rows with component, log_likelihood, anomaly): rows whose mixture
     log-density falls in the lowest ``quantile`` are anomalies."""
+    ensure_checkpoint_dir(df.sparkSession)
     model = GaussianMixture(k=k, seed=seed, featuresCol="features", predictionCol="component",
                             probabilityCol="probability").fit(assemble(df, features))
     scored = model.transform(assemble(df, features))
@@ -139,7 +140,7 @@ def gaussian_mixture(df: DataFrame, features: list[str], k: int = 6, seed: int =
     base = scored.withColumn("_x", vector_to_array("features")).drop("features")
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema.fields
                         if f.name not in ("_x", "probability")] + ["log_likelihood double"])
-    out = base.drop("probability").mapInPandas(log_density, schema)
+    out = base.drop("probability").mapInPandas(log_density, schema).checkpoint(eager=True)
     cut = out.agg(F.percentile_approx("log_likelihood", quantile, 10_000)).first()[0]
     return model, out.withColumn("component", F.col("component").cast("int")).withColumn(
         "anomaly", F.col("log_likelihood") <= F.lit(cut))
@@ -211,6 +212,7 @@ def isolation_forest(df: DataFrame, id_cols: list[str], features: list[str], tre
     one per group, with a generator seeded by (seed, tree). Every row is scored
     against all trees in its own task; the anomaly cut is an approximate quantile.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     rowkey = F.xxhash64(*[F.col(c) for c in id_cols])
     n = df.count()
     if n == 0:
@@ -240,7 +242,8 @@ def isolation_forest(df: DataFrame, id_cols: list[str], features: list[str], tre
     forest = sample.groupBy("tree").applyInPandas(
         grow, "tree int, node long, feature int, split double, left long, right long, size long")
     forest = forest.withColumn("psi", F.lit(psi).cast("int"))
-    scored = score_forest(df, features, forest, trees * 2 * psi)
+    # Scored once: the cut and the returned rows read the same checkpoint.
+    scored = score_forest(df, features, forest, trees * 2 * psi).checkpoint(eager=True)
     cut = scored.agg(F.percentile_approx("score", 1.0 - contamination, 100_000)).first()[0]
     return forest.withColumn("threshold", F.lit(cut).cast("double")), scored.withColumn(
         "anomaly", F.col("score") >= F.lit(cut))
@@ -370,8 +373,9 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
     # Point ids follow the id order (range-partitioned numbering, no single-task window).
     base = dense_row_ids(df.select(*id_cols, *features), [F.col(c) for c in id_cols], "_id")
     base = base.withColumn("_id", F.col("_id") - 1).checkpoint(eager=True)
-    cells = _cells(base.select("_id", *features), features, eps).checkpoint(eager=True)
-    plan = _block_plan(cells, block).checkpoint(eager=True)
+    # Both are deterministic maps and small aggregates of the checkpointed points.
+    cells = _cells(base.select("_id", *features), features, eps)
+    plan = _block_plan(cells, block)
     if plan.count() <= BROADCAST_CELLS:
         plan = F.broadcast(plan)
     hood = _neighbourhoods(cells, list(features), plan)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import classify as cf
-from gaugeworks.plans.models import FEATURES, IDS, host_minute_frame, label_rows, model_dir
+from gaugeworks.plans.models import FEATURES, IDS, label_rows, model_dir, stored_frame
 from gaugeworks.session import ensure_checkpoint_dir
 
 SEED = 7
@@ -21,7 +21,7 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
     """The host-minute frame with generated labels and a stable train / valid side,
     checkpointed once so every model of a job sees the same rows."""
     ensure_checkpoint_dir(spark)
-    frame = label_rows(host_minute_frame(spark, root), IDS, FEATURES)
+    frame = label_rows(stored_frame(spark, root), IDS, FEATURES)
     rows = cf.prepared(frame, FEATURES).withColumn("side", cf.side_of(IDS, 0.2, SEED))
     return rows.checkpoint(eager=True)
 
@@ -195,7 +195,7 @@ def classifier_detection(spark: SparkSession, root: str, name: str = "host_minut
     except Exception:
         random_forest_classifier(spark, root, name)
         model = RandomForestClassificationModel.load(path)
-    frame = host_minute_frame(spark, root)
+    frame = stored_frame(spark, root)
     last = frame.agg(F.max("minute")).first()[0]
     if last is None:
         return spark.createDataFrame([], "host string, minute long, anomaly_type int")

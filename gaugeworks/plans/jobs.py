@@ -15,6 +15,7 @@ from gaugeworks.operators.prep import zscore, zscore_apply
 from gaugeworks.plans.frames import HOST_MINUTE_FEATURES
 from gaugeworks.plans.models import FEATURES, IDS, label_rows, model_dir
 from gaugeworks.plans.wide import FRAME_COLUMNS, frame
+from gaugeworks.session import ensure_checkpoint_dir
 from gaugeworks.sources.sinks import append_run, table_dir
 from gaugeworks.streaming.buckets import stream_buckets
 from gaugeworks.streaming.runner import read_output, run_available, stream_table
@@ -24,7 +25,10 @@ DETECT_METHODS = ("isolation_forest", "kmeans")
 
 def _training_frame(spark: SparkSession, root: str, gd: int | None = None,
                     ld: int | None = None) -> DataFrame:
-    return prepare_filter(frame(spark, root), gd=gd, ld=ld)
+    """The filtered system frame, materialised once: scaling, fitting and scoring all
+    read it, and none of them should scan the raw documents again."""
+    ensure_checkpoint_dir(spark)
+    return prepare_filter(frame(spark, root), gd=gd, ld=ld).checkpoint(eager=True)
 
 
 def train_cluster_model_job(spark: SparkSession, root: str, method: str = "isolation_forest",
@@ -88,7 +92,9 @@ def train_classifier_job(spark: SparkSession, root: str, name: str = "system") -
     """Generate labels on the system frame (isolation forest, then density clustering of
     the anomalies), train a random forest on them and save it with its feature
     importances. Returns the importances."""
-    rows = label_rows(frame(spark, root), ["key"], FRAME_COLUMNS, min_pts=2)
+    ensure_checkpoint_dir(spark)
+    rows = label_rows(frame(spark, root).checkpoint(eager=True), ["key"], FRAME_COLUMNS,
+                      min_pts=2)
     prepared = cf.prepared(rows, FRAME_COLUMNS)
     model = cf.estimator("random_forest", cf.class_count(rows), len(FRAME_COLUMNS)).fit(prepared)
     base = model_dir(spark, "random_forest", name)

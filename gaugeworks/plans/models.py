@@ -9,7 +9,7 @@ from gaugeworks.operators import cluster as cl
 from gaugeworks.operators.prep import min_max_scale, with_constants, zscore
 from gaugeworks.plans.frames import HOST_MINUTE_FEATURES, host_minute_frame_of
 from gaugeworks.plans.metrics import DOCS_SQL
-from gaugeworks.session import work_dir
+from gaugeworks.session import ensure_checkpoint_dir, work_dir
 
 FEATURES = sorted(HOST_MINUTE_FEATURES, key=lambda s: s.encode())
 IDS = ["host", "minute"]
@@ -25,6 +25,19 @@ def host_minute_frame(spark: SparkSession, root: str) -> DataFrame:
     return host_minute_frame_of(spark, root).select(*IDS, *FEATURES)
 
 
+def stored_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The host-minute frame materialised once in the shared folder.
+
+    Model jobs read their frame several times (statistics, fitting, sampling,
+    scoring, thresholds, joins back); without this each read would scan and
+    de-duplicate the raw metric table again. The frame is hosts x minutes x 11
+    values, small next to the raw rows, and a checkpoint also fixes it, so every
+    step of a job sees the same rows.
+    """
+    ensure_checkpoint_dir(spark)
+    return host_minute_frame(spark, root).checkpoint(eager=True)
+
+
 HOST_MINUTE_FRAME_SQL = f"""
 WITH r AS (
   SELECT host, (epoch_us(ts) // 1000) - (epoch_us(ts) // 1000) % 60000 AS minute, value,
@@ -40,7 +53,7 @@ SELECT * FROM p WHERE {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}"""
 
 
 def scaled_frame(spark: SparkSession, root: str) -> DataFrame:
-    return min_max_scale(host_minute_frame(spark, root), FEATURES)
+    return min_max_scale(stored_frame(spark, root), FEATURES)
 
 
 def kmeans_clusters(spark: SparkSession, root: str, k: int = 10, seed: int = 10,
@@ -75,7 +88,7 @@ def gaussian_mixture(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
 
 
 def standardised_frame(spark: SparkSession, root: str) -> DataFrame:
-    scaled, _ = zscore(host_minute_frame(spark, root), FEATURES)
+    scaled, _ = zscore(stored_frame(spark, root), FEATURES)
     return scaled
 
 
@@ -135,7 +148,7 @@ def clustering_scores(df: DataFrame, klass: str, cluster: str) -> DataFrame:
 def isolation_forest_scores(spark: SparkSession, root: str, trees: int = 100,
                             samples: int = 100, contamination: float = 0.01) -> DataFrame:
     """Isolation-forest score of every host-minute row; the top 1% are anomalies."""
-    _, scored = cl.isolation_forest(host_minute_frame(spark, root), IDS, FEATURES, trees,
+    _, scored = cl.isolation_forest(stored_frame(spark, root), IDS, FEATURES, trees,
                                     samples, contamination)
     return scored.select(*IDS, "score", "anomaly")
 
@@ -159,4 +172,4 @@ def label_rows(frame: DataFrame, ids: list[str], features: list[str], eps: float
 
 def training_labels(spark: SparkSession, root: str) -> DataFrame:
     """Generated class labels of the host-minute frame (0 = normal)."""
-    return label_rows(host_minute_frame(spark, root), IDS, FEATURES).select(*IDS, "label")
+    return label_rows(stored_frame(spark, root), IDS, FEATURES).select(*IDS, "label")
