@@ -355,8 +355,54 @@ def _empty(**cols: str) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in cols.items()})
 
 
+def _rows_per_step(members: int, arrays: int, cells: int = 4_000_000) -> int:
+    """Query rows per distance step, so the step's ``arrays`` temporaries of
+    (rows x members) hold about ``cells`` values together."""
+    return max(1, cells // max(1, members * arrays))
+
+
+def _within(xq: np.ndarray, xm: np.ndarray, eps2: float) -> np.ndarray:
+    """(queries x members) booleans: squared Euclidean distance <= eps2.
+
+    Distances come from one matrix product (|x|^2 + |y|^2 - 2 x.y); the pairs
+    whose result lies within a rounding band around eps2 are recomputed from
+    the differences, so the answer equals the direct formula's.
+    """
+    qn = (xq * xq).sum(axis=1)[:, None]
+    mn = (xm * xm).sum(axis=1)[None, :]
+    approx = qn + mn - 2.0 * (xq @ xm.T)
+    band = 1e-9 * (qn + mn + eps2)
+    near = approx <= eps2
+    r, c = np.nonzero(np.abs(approx - eps2) <= band)
+    if len(r):
+        near[r, c] = ((xq[r] - xm[c]) ** 2).sum(axis=1) <= eps2
+    return near
+
+
+def _components(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Connected components of nodes 0..n-1 under edges (src, dst): each node's label is
+    the smallest node of its component. Min-label sweeps over all edges at once,
+    each followed by pointer jumping, until no label changes."""
+    lab = np.arange(n)
+    if len(src) == 0:
+        return lab
+    while True:
+        m = np.minimum(lab[src], lab[dst])
+        new = lab.copy()
+        np.minimum.at(new, src, m)
+        np.minimum.at(new, dst, m)
+        while True:
+            jumped = new[new]
+            if np.array_equal(jumped, new):
+                break
+            new = jumped
+        if np.array_equal(new, lab):
+            return lab
+        lab = new
+
+
 def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float = 0.9,
-           min_pts: int = 10, block: int = 4096) -> DataFrame:
+           min_pts: int = 10, block: int = 2048) -> DataFrame:
     """Density clustering with exact Euclidean neighbourhoods; adds ``label`` (clusters
     0, 1, ... in order of their smallest ``id_cols`` core, -1 noise) and ``is_core``.
 
@@ -388,9 +434,9 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
             return _empty(_id="int64", _n="int64")
         xq, xm = qs[features].to_numpy(float), pdf[~pdf["_q"]][features].to_numpy(float)
         n = np.zeros(len(xq), dtype=np.int64)
-        for s in range(0, len(xq), 512):
-            d2 = ((xq[s:s + 512, None, :] - xm[None, :, :]) ** 2).sum(axis=2)
-            n[s:s + 512] = (d2 <= eps2).sum(axis=1)
+        step = _rows_per_step(len(xm), 4)
+        for s in range(0, len(xq), step):
+            n[s:s + step] = _within(xq[s:s + step], xm, eps2).sum(axis=1)
         return pd.DataFrame({"_id": qs["_id"].to_numpy(), "_n": n})
 
     counts = (hood.groupBy(*groups).applyInPandas(count, "_id long, _n long")
@@ -405,35 +451,27 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
         if qs.empty or ms.empty:
             return empty
         xq, xm = qs[features].to_numpy(float), ms[features].to_numpy(float)
-        qid, mid = qs["_id"].to_numpy(), ms["_id"].to_numpy()
-        qcore = qs["_core"].to_numpy()
-        parent = {int(i): int(i) for i in mid}
-        for i in qid[qcore]:
-            parent.setdefault(int(i), int(i))
-
-        def find(a):
-            while parent[a] != a:
-                parent[a] = parent[parent[a]]
-                a = parent[a]
-            return a
-
-        border = []
-        for s in range(0, len(xq), 512):
-            d2 = ((xq[s:s + 512, None, :] - xm[None, :, :]) ** 2).sum(axis=2) <= eps2
-            for r in range(d2.shape[0]):
-                hits = mid[d2[r]]
-                i = int(qid[s + r])
-                if qcore[s + r]:
-                    for h in hits:
-                        a, b = find(i), find(int(h))
-                        if a != b:
-                            parent[max(a, b)] = min(a, b)
-                elif len(hits):
-                    border.append((i, hits))
-        rows = [(i, find(i), "core") for i in parent]
-        rows += [(i, find(int(h)), "border") for i, hits in border
-                 for h in {find(int(x)) for x in hits}]
-        return pd.DataFrame(rows, columns=["_id", "_to", "_kind"]) if rows else empty
+        qid, mid = qs["_id"].to_numpy(np.int64), ms["_id"].to_numpy(np.int64)
+        qcore = qs["_core"].to_numpy(bool)
+        ids = np.unique(np.concatenate([qid[qcore], mid]))
+        mloc, qloc = np.searchsorted(ids, mid), np.searchsorted(ids, qid)
+        src, dst, border_q, border_m = [], [], [], []
+        step = _rows_per_step(len(xm), 4)
+        for s in range(0, len(xq), step):
+            r, j = np.nonzero(_within(xq[s:s + step], xm, eps2))
+            r = r + s
+            c = qcore[r]
+            src.append(qloc[r[c]])
+            dst.append(mloc[j[c]])
+            border_q.append(qid[r[~c]])
+            border_m.append(mloc[j[~c]])
+        root = ids[_components(len(ids), np.concatenate(src), np.concatenate(dst))]
+        out = [pd.DataFrame({"_id": ids, "_to": root, "_kind": "core"})]
+        bq, bm = np.concatenate(border_q), np.concatenate(border_m)
+        if len(bq):
+            pairs = np.unique(np.stack([bq, root[bm]], axis=1), axis=0)
+            out.append(pd.DataFrame({"_id": pairs[:, 0], "_to": pairs[:, 1], "_kind": "border"}))
+        return pd.concat(out, ignore_index=True)
 
     edges = hood2.groupBy(*groups).applyInPandas(
         link, "_id long, _to long, _kind string").checkpoint(eager=True)

@@ -93,7 +93,7 @@ def _brute_dbscan(x, eps, min_pts):
     return label, core
 
 
-@pytest.mark.parametrize("data,block", [("odd", 4096), ("sf0.01", 4096), ("sf0.01", 37)])
+@pytest.mark.parametrize("data,block", [("odd", 2048), ("sf0.01", 2048), ("sf0.01", 37)])
 def test_dbscan_matches_brute_force(spark, data, block):
     # A small block cuts the dense cells into many query and member parts.
     root = data_dir(data)
@@ -156,3 +156,25 @@ def test_isolation_forest_ranks_planted_outliers(spark):
                                                    ["a", "b", "c"], contamination=0.01)[1]
              .where("anomaly").collect()}
     assert again == flagged
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_components_match_breadth_first_search(seed):
+    rng = np.random.default_rng(seed)
+    n = 200
+    src, dst = rng.integers(0, n, 150), rng.integers(0, n, 150)
+    adj = {i: set() for i in range(n)}
+    for a, b in zip(src, dst):
+        adj[int(a)].add(int(b))
+        adj[int(b)].add(int(a))
+    want = [-1] * n
+    for i in range(n):
+        if want[i] < 0:
+            seen, stack = {i}, [i]
+            while stack:
+                for k in adj[stack.pop()] - seen:
+                    seen.add(k)
+                    stack.append(k)
+            for k in seen:
+                want[k] = min(seen)
+    assert cl._components(n, src, dst).tolist() == want
