@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugeworks.operators import classify as cf
 from gaugeworks.plans.models import FEATURES, IDS, label_rows, model_dir, stored_frame
 from gaugeworks.session import ensure_checkpoint_dir
+from gaugeworks.sources.catalog import record_model
 
 SEED = 7
 PRED_COLUMNS = [*IDS, "side", "label", "prediction"]
@@ -45,7 +46,9 @@ def random_forest_classifier(spark: SparkSession, root: str, name: str = "host_m
     """Random forest on the generated labels; per row its side, label, prediction and
     class probabilities. The model is saved under its method and name."""
     model, pred = _fit_predict(labelled(spark, root), "random_forest")
-    model.write().overwrite().save(model_dir(spark, "random_forest", name))
+    path = model_dir(spark, "random_forest", name)
+    model.write().overwrite().save(path)
+    record_model(spark, "random_forest", name, path, FEATURES)
     return _predictions(pred).join(
         pred.select(*IDS, cf.vector_to_array("probability").alias("probability")), IDS)
 

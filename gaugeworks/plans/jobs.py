@@ -16,6 +16,7 @@ from gaugeworks.plans.frames import HOST_MINUTE_FEATURES
 from gaugeworks.plans.models import FEATURES, IDS, label_rows, model_dir
 from gaugeworks.plans.wide import FRAME_COLUMNS, frame
 from gaugeworks.session import ensure_checkpoint_dir
+from gaugeworks.sources.catalog import UnknownModel, check_columns, find_model, record_model
 from gaugeworks.sources.sinks import append_run, table_dir
 from gaugeworks.streaming.buckets import stream_buckets
 from gaugeworks.streaming.runner import read_output, run_available, stream_table
@@ -46,9 +47,11 @@ def train_cluster_model_job(spark: SparkSession, root: str, method: str = "isola
     if method == "isolation_forest":
         forest, scored = cl.isolation_forest(scaled, ["key"], FRAME_COLUMNS)
         forest.write.mode("overwrite").parquet(f"{base}/forest")
+        record_model(spark, method, name, base, FRAME_COLUMNS)
         return scored.select("key", "score", "anomaly")
     model, out = cl.kmeans(scaled, FRAME_COLUMNS, k=k, seed=10)
     model.write().overwrite().save(f"{base}/kmeans")
+    record_model(spark, method, name, base, FRAME_COLUMNS)
     return out.select("key", "cluster")
 
 
@@ -59,13 +62,14 @@ def detect_with_model_job(spark: SparkSession, root: str, method: str = "isolati
     """One detection cycle: the frame of the last interval before ``as_of``, scaled by
     the stored statistics, scored by the saved model; flagged rows are added to the
     anomaly table as the run of this cycle (a rerun of the cycle replaces it)."""
-    base = model_dir(spark, method, name)
     try:
-        stats = spark.read.parquet(f"{base}/scaling")
-    except Exception:
+        base, features = find_model(spark, method, name)
+    except UnknownModel:
         train_cluster_model_job(spark, root, method, name)
-        stats = spark.read.parquet(f"{base}/scaling")
+        base, features = find_model(spark, method, name)
+    stats = spark.read.parquet(f"{base}/scaling")
     recent = _training_frame(spark, root, gd=as_of_ms - interval_ms - 1, ld=as_of_ms + 1)
+    check_columns([c for c in recent.columns if c != "key"], features)
     scaled = zscore_apply(recent, stats, FRAME_COLUMNS)
     if method == "isolation_forest":
         forest = spark.read.parquet(f"{base}/forest")
@@ -99,6 +103,7 @@ def train_classifier_job(spark: SparkSession, root: str, name: str = "system") -
     model = cf.estimator("random_forest", cf.class_count(rows), len(FRAME_COLUMNS)).fit(prepared)
     base = model_dir(spark, "random_forest", name)
     model.write().overwrite().save(f"{base}/model")
+    record_model(spark, "random_forest", name, f"{base}/model", FRAME_COLUMNS)
     imp = model.featureImportances.toArray()
     out = spark.createDataFrame([(c, float(v)) for c, v in zip(FRAME_COLUMNS, imp)],
                                 "feature string, importance double")

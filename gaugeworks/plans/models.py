@@ -10,6 +10,7 @@ from gaugeworks.operators.prep import min_max_scale, with_constants, zscore
 from gaugeworks.plans.frames import HOST_MINUTE_FEATURES, host_minute_frame_of
 from gaugeworks.plans.metrics import DOCS_SQL
 from gaugeworks.session import ensure_checkpoint_dir, work_dir
+from gaugeworks.sources.catalog import record_model
 
 FEATURES = sorted(HOST_MINUTE_FEATURES, key=lambda s: s.encode())
 IDS = ["host", "minute"]
@@ -61,7 +62,9 @@ def kmeans_clusters(spark: SparkSession, root: str, k: int = 10, seed: int = 10,
     """k-means (k = 10) on range-scaled features; the model is saved under its method
     and name, the rows come back with their cluster."""
     model, out = cl.kmeans(scaled_frame(spark, root), FEATURES, k, seed)
-    model.write().overwrite().save(model_dir(spark, "kmeans", name))
+    path = model_dir(spark, "kmeans", name)
+    model.write().overwrite().save(path)
+    record_model(spark, "kmeans", name, path, FEATURES)
     return out.select(*IDS, "cluster")
 
 
@@ -83,7 +86,9 @@ def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
 def gaussian_mixture(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     """Six-component Gaussian mixture; rows in the lowest 1% of log-likelihood flagged."""
     model, out = cl.gaussian_mixture(scaled_frame(spark, root), FEATURES, k)
-    model.write().overwrite().save(model_dir(spark, "gmm", "host_minute"))
+    path = model_dir(spark, "gmm", "host_minute")
+    model.write().overwrite().save(path)
+    record_model(spark, "gmm", "host_minute", path, FEATURES)
     return out.select(*IDS, "component", "log_likelihood", "anomaly")
 
 
