@@ -91,3 +91,30 @@ def chunked_prefix_max(df: DataFrame, by: list[str], order: str, value: str, out
     g = _join_keys(g, carry, [*by, "_chunk"], by)
     g = g.select(*by, order, F.greatest("_in", "_carry").alias(out))
     return _join_keys(df, g, [*by, order], by)
+
+
+def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median") -> DataFrame:
+    """(by..., out): the exact median of non-null ``value`` per group (mean of the two
+    middle values for an even count), null for a group without values.
+
+    An exact median aggregate buffers every value of a group in one task. Here
+    the values are first counted per (group, value), with a map-side combine,
+    and the middle ranks are found from running counts over that histogram. The
+    histogram has one row per distinct value, and the ranking window spills to
+    disk, so a group with many repeated values (a regular series) stays small.
+    """
+    vals = df.where(F.col(value).isNotNull())
+    hist = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*by)
+    hist = (hist.withColumn("_cum", F.sum("_c").over(run))
+            .withColumn("_n", F.sum("_c").over(whole)))
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.ceil((F.col("_n") + 1) / 2)
+    mid = hist.groupBy(*by).agg(
+        F.min(F.when(F.col("_cum") >= lo_rank, F.col(value))).alias("_lo"),
+        F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi"))
+    groups = df.select(*by).distinct()
+    med = mid.select(*by, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(out))
+    cond = [groups[c].eqNullSafe(med[c]) for c in by]
+    return groups.join(med, cond, "left").select(*[groups[c] for c in by], med[out])

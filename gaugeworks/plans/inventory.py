@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.text import topology_index
 from gaugeworks.functions.timecols import epoch_ms, ms_between
 from gaugeworks.operators.filters import missing_columns, null_counts
-from gaugeworks.operators.series import chunked_lag
+from gaugeworks.operators.series import chunked_lag, exact_median
 from gaugeworks.sources import responses, roster
 from gaugeworks.sources.sinks import table_dir
 from gaugeworks.sources.tables import metric_docs, read_table, unique_docs
@@ -216,7 +216,7 @@ def sampling_gap_check(spark: SparkSession, root: str, bucket_ms: int = 10_000)
     the bucket width.
 
     Consecutive times come from a chunked lag, so a long series is spread over
-    many tasks; the median is then an exact percentile per series.
+    many tasks; the exact median comes from a histogram of each series' gaps.
     """
     docs = metric_docs(spark, root).where(F.col("host").isNotNull())
     times = docs.select(*SERIES, F.unix_micros("ts").alias("us")).distinct()
@@ -224,9 +224,11 @@ def sampling_gap_check(spark: SparkSession, root: str, bucket_ms: int = 10_000)
     lagged = chunked_lag(times, SERIES, ["us"], "us", "_ms", chunk_ms=6 * 3_600_000,
                          out="prev_us")
     gaps = lagged.select(*SERIES, ((F.col("us") - F.col("prev_us")) / 1000.0).alias("gap"))
-    out = gaps.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples"),
-                                    F.median("gap").alias("median_gap_ms"))
-    out = out.where(F.col("samples") >= 2)
+    counts = gaps.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples")).where(
+        F.col("samples") >= 2)
+    med = exact_median(gaps, SERIES, "gap", "median_gap_ms")
+    cond = [counts[c].eqNullSafe(med[c]) for c in SERIES]
+    out = counts.join(med, cond).select(*[counts[c] for c in SERIES], "samples", "median_gap_ms")
     return out.select(*SERIES, "samples", "median_gap_ms",
                       (F.col("median_gap_ms") > bucket_ms).alias("too_coarse"))
 

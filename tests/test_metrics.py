@@ -50,3 +50,19 @@ def test_sliding_window_membership(spark):
     out = sliding_histogram(df, ["host"], 900_000, 120_000).collect()
     # 15-minute windows every 2 minutes: a row lies in 7 or 8 of them
     assert sum(r.rows for r in out) in range(14, 17)
+
+
+def test_exact_median_matches_numpy(spark):
+    import numpy as np
+
+    from gaugeworks.operators.series import exact_median
+    # made-up groups: odd and even counts, repeated values, a null key, a group of nulls
+    rows = [("a", v) for v in (5.0, 1.0, 3.0)] + [("b", v) for v in (2.0, 2.0, 8.0, 4.0)]
+    rows += [(None, 7.0), (None, 9.0), ("c", None), ("d", 1.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        want[g] = float(np.median(vals)) if vals else None
+    assert got == want
