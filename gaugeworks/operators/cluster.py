@@ -53,13 +53,15 @@ def rare_clusters(clustered: DataFrame, balance_pct: float = 21.0) -> DataFrame:
 
 
 def silhouette(df: DataFrame, features: list[str], cluster: str = "cluster",
-               block_rows: int = 2_000) -> DataFrame:
+               block_rows: int = 5_000) -> DataFrame:
     """Mean silhouette with Euclidean distances, exactly.
 
     Mean distances to every cluster need all point pairs, so the work is split
     into blocks x blocks tiles: a tile holds two blocks of rows (never the whole
     frame), and numpy returns per point and cluster the distance sum and count.
-    Only those partial sums leave a tile; no pair is materialised as a row.
+    Only those partial sums leave a tile; no pair is materialised as a row. Each
+    point travels to 2 x blocks tiles, so larger blocks mean less shuffle; the
+    distance temporaries inside a tile stay capped whatever the block size.
     """
     ensure_checkpoint_dir(df.sparkSession)
     pts = df.select(F.monotonically_increasing_id().alias("_pid"), F.col(cluster).alias("_c"),
@@ -85,9 +87,10 @@ def silhouette(df: DataFrame, features: list[str], cluster: str = "cluster",
         for c, grp in ms.groupby("_c"):
             xm_c = xm[(ms["_c"] == c).to_numpy()]
             total = np.zeros(len(xq))
-            for st in range(0, len(xq), 256):
-                d = np.sqrt(((xq[st:st + 256, None, :] - xm_c[None, :, :]) ** 2).sum(axis=2))
-                total[st:st + 256] = d.sum(axis=1)
+            step = max(1, 4_000_000 // max(1, len(xm_c) * len(features)))
+            for st in range(0, len(xq), step):
+                d = np.sqrt(((xq[st:st + step, None, :] - xm_c[None, :, :]) ** 2).sum(axis=2))
+                total[st:st + step] = d.sum(axis=1)
             out.append(pd.DataFrame({"_pid": qs["_pid"].to_numpy(), "_oc": c,
                                      "_sum": total, "_n": len(xm_c)}))
         return pd.concat(out, ignore_index=True)
