@@ -412,10 +412,10 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
     Pass 1 counts neighbours per point inside its cell neighbourhood. Pass 2
     links cores within eps inside each neighbourhood and emits, per local
     component, one star of (point, smallest point) edges instead of every pair.
-    Stars from overlapping neighbourhoods are merged by min-label propagation,
-    checkpointed each round, until no label changes. Neighbourhoods of dense
-    cells are cut into parts of about ``block`` points (see ``_block_plan``),
-    so no group grows with the data.
+    Stars from overlapping neighbourhoods are merged by min-label propagation
+    with pointer jumping, checkpointed each round, until no label changes.
+    Neighbourhoods of dense cells are cut into parts of about ``block`` points
+    (see ``_block_plan``), so no group grows with the data.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -487,7 +487,12 @@ def dbscan(df: DataFrame, id_cols: list[str], features: list[str], eps: float =
                .select(both["_id"], labels["_l"].alias("_m"))
                .groupBy("_id").agg(F.min("_m").alias("_m")))
         new = labels.join(nxt, "_id", "left").select(
-            "_id", F.least("_l", F.coalesce("_m", "_l")).alias("_l")).checkpoint(eager=True)
+            "_id", F.least("_l", F.coalesce("_m", "_l")).alias("_l"))
+        # Pointer jumping: a label names a core of the same component, so that core's
+        # label may be taken too; chains of stars then collapse in logarithmic rounds.
+        hop = new.select(F.col("_id").alias("_h"), F.col("_l").alias("_hl"))
+        new = new.join(hop, new["_l"] == hop["_h"], "left").select(
+            "_id", F.least("_l", F.coalesce("_hl", "_l")).alias("_l")).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("_l", "_o"), "_id").where(
             F.col("_l") != F.col("_o")).limit(1).count()
         labels = new
