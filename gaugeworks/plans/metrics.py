@@ -22,7 +22,7 @@ from gaugeworks.sources.tables import metric_docs, unique_docs
 TEN_MINUTES = 600_000
 HOUR = 3_600_000
 
-# SQL helpers shared by the oracles: rows kept once, and the system field name.
+# Shared pieces of the queries' SQL statements: rows kept once, and the system field name.
 DOCS_SQL = "(SELECT DISTINCT * FROM metric_docs)"
 SYSTEM_FIELD_SQL = """CASE
   WHEN collectd_type = 'load' AND metric IN ('shortterm', 'midterm', 'longterm') THEN metric

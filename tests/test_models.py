@@ -1,4 +1,4 @@
-"""Clustering and isolation forest: SQL for the frame, laws and brute-force references."""
+"""Clustering and isolation forest: SQL for the frame, laws and brute-force versions."""
 
 import math
 
