@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeworks.operators import classify as cf
 from gaugeworks.plans.models import FEATURES, IDS, label_rows, model_dir, stored_frame
 from gaugeworks.session import ensure_checkpoint_dir
-from gaugeworks.sources.catalog import record_model
+from gaugeworks.sources.catalog import UnknownModel, check_columns, find_model, record_model
 
 SEED = 7
 PRED_COLUMNS = [*IDS, "side", "label", "prediction"]
@@ -188,16 +188,24 @@ def baseline_experiment(spark: SparkSession, root: str, repeats: int = 3, folds:
         "baseline_accuracy double, tree_accuracy double, runs int, t double, p_value double")
 
 
+def saved_forest(spark: SparkSession, root: str, name: str = "host_minute"
+                 ) -> RandomForestClassificationModel:
+    """The catalogued host-minute random forest of this name, trained first when the
+    catalog has none; a model trained on other columns is refused."""
+    try:
+        path, features = find_model(spark, "random_forest", name)
+    except UnknownModel:
+        random_forest_classifier(spark, root, name)
+        path, features = find_model(spark, "random_forest", name)
+    check_columns(list(FEATURES), features)
+    return RandomForestClassificationModel.load(path)
+
+
 def classifier_detection(spark: SparkSession, root: str, name: str = "host_minute",
                          window_ms: int = 900_000) -> DataFrame:
     """Apply the saved random forest to the host-minute rows of the last 15 minutes and
     report the rows it predicts as anomalous (class > 0) with their anomaly type."""
-    path = model_dir(spark, "random_forest", name)
-    try:
-        model = RandomForestClassificationModel.load(path)
-    except Exception:
-        random_forest_classifier(spark, root, name)
-        model = RandomForestClassificationModel.load(path)
+    model = saved_forest(spark, root, name)
     frame = stored_frame(spark, root)
     last = frame.agg(F.max("minute")).first()[0]
     if last is None:

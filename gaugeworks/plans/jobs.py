@@ -3,7 +3,6 @@ classifier on generated labels, and apply a saved model to a stream."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,13 +125,8 @@ def stream_model_detection(spark: SparkSession, root: str, name: str = "host_min
                            out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Apply the saved host-minute classifier to each micro-batch of closed host-minute
     rows and append the rows it predicts as anomalous (class > 0)."""
-    path = model_dir(spark, "random_forest", name)
-    try:
-        model = RandomForestClassificationModel.load(path)
-    except Exception:
-        from gaugeworks.plans.classifiers import random_forest_classifier
-        random_forest_classifier(spark, root, name)
-        model = RandomForestClassificationModel.load(path)
+    from gaugeworks.plans.classifiers import saved_forest
+    model = saved_forest(spark, root, name)
     out = out or table_dir(spark, "stream_model_detection", root)
     checkpoint = checkpoint or table_dir(spark, "stream_model_detection_checkpoint", root)
 
