@@ -178,3 +178,19 @@ def test_components_match_breadth_first_search(seed):
             for k in seen:
                 want[k] = min(seen)
     assert cl._components(n, src, dst).tolist() == want
+
+
+def test_dense_cell_is_cut_into_bounded_groups(spark):
+    from pyspark.sql import functions as F
+    # made-up points: 600 inside one grid cell, the case a hot behaviour produces
+    rng = np.random.default_rng(5)
+    pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(0.0, 0.5, (600, 2)))]
+    df = spark.createDataFrame(pts, "_id long, a double, b double")
+    cells = cl._cells(df, ["a", "b"], 0.9)
+    plan = cl._block_plan(cells, 50)
+    sizes = (cl._neighbourhoods(cells, ["a", "b"], plan)
+             .groupBy("_g0", "_g1", "_g2", "_qs", "_ms").count())
+    assert sizes.count() == 12 * 12
+    assert sizes.agg(F.max("count")).first()[0] <= 150
+    out = cl.dbscan(df.withColumnRenamed("_id", "pid"), ["pid"], ["a", "b"], 0.9, 10, block=50)
+    assert {r.label for r in out.select("label").distinct().collect()} == {0}
