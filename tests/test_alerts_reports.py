@@ -47,3 +47,30 @@ def test_ingest_rerun_does_not_double(spark, tmp_path):
     assert n1 == n2
     total = spark.read.parquet(f"{root}/metric_docs.parquet").count()
     assert n1 + spark.read.parquet(q).count() <= total
+
+
+def test_throttle_over_instants_equals_walk_over_every_fire(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from gaugeworks.operators.alerts import keep_mask, throttle
+    # made-up fires: bursts where many hosts fire at one instant, a late-listed early fire,
+    # and a second rule
+    base = dt.datetime(2026, 3, 1, 18, 0, 0)
+    rows, fid = [], 0
+    for minute in (0, 0, 5, 29, 30, 31, 61, 90, 90, 200):
+        for h in range(4):
+            fid += 1
+            rows.append((fid, "r1", f"h{h}", base + dt.timedelta(minutes=minute), float(h)))
+    rows.append((999, "r1", "h9", base - dt.timedelta(minutes=1), None))
+    rows += [(1000 + i, "r2", "h0", base + dt.timedelta(minutes=20 * i), 1.0) for i in range(6)]
+    df = spark.createDataFrame(rows, "fire_id long, rule string, host string, ts timestamp, "
+                                     "value double")
+    got = sorted(r.fire_id for r in throttle(df, 1800).collect())
+    want = []
+    for rule in ("r1", "r2"):
+        fires = sorted((r for r in rows if r[1] == rule), key=lambda r: (r[3], r[0]))
+        us = np.array([int(r[3].replace(tzinfo=dt.timezone.utc).timestamp() * 1e6) for r in fires])
+        want += [r[0] for r, k in zip(fires, keep_mask(us, 1800 * 1_000_000)) if k]
+    assert got == sorted(want)
