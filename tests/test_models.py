@@ -194,3 +194,15 @@ def test_dense_cell_is_cut_into_bounded_groups(spark):
     assert sizes.agg(F.max("count")).first()[0] <= 150
     out = cl.dbscan(df.withColumnRenamed("_id", "pid"), ["pid"], ["a", "b"], 0.9, 10, block=50)
     assert {r.label for r in out.select("label").distinct().collect()} == {0}
+
+
+def test_within_radius_equals_direct_formula_at_the_boundary():
+    rng = np.random.default_rng(11)
+    xq = rng.normal(50.0, 30.0, (40, 11))
+    # members placed at exactly the radius (and a hair inside or outside) from queries
+    dirs = rng.normal(size=(40, 11))
+    dirs /= np.linalg.norm(dirs, axis=1)[:, None]
+    xm = np.vstack([xq + 0.9 * dirs, xq + (0.9 + 1e-12) * dirs, xq + (0.9 - 1e-12) * dirs,
+                    rng.normal(50.0, 30.0, (40, 11))])
+    direct = ((xq[:, None, :] - xm[None, :, :]) ** 2).sum(axis=2) <= 0.81
+    assert (cl._within(xq, xm, 0.81) == direct).all()
