@@ -4,7 +4,8 @@ encoded once, and its ids are joined back by position."""
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,9 +19,10 @@ KEPT_CHUNKS = 300_000
 
 
 class ChunkTable:
-    """The ids of distinct chunks. Those used lately stay for the next step."""
+    """The ids of distinct chunks, as little-endian unsigned 32-bit. Those used lately stay
+    for the next step."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], kept: int = KEPT_CHUNKS):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], kept: int = KEPT_CHUNKS):
         self._encode, self._kept = encode, kept
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
@@ -30,7 +32,7 @@ class ChunkTable:
         found = [self._new.get(c) or self._old.get(c) for c in chunks]
         missing = [i for i, x in enumerate(found) if x is None]
         for i, ids in zip(missing, self._encode([chunks[i] for i in missing])):
-            found[i] = np.array(ids, np.uint32).tobytes()
+            found[i] = ids
         if len(self._new) + len(missing) > self._kept:
             self._old, self._new = self._new, {}
         self._new.update(zip(chunks, found))
@@ -75,14 +77,39 @@ def _white_space_cuts(data: np.ndarray) -> np.ndarray:
     return np.setdiff1d(at, unsure, assume_unique=True) if len(unsure) else at
 
 
+# Distinct chunks that are encoded in one string, with a special token between them.
+ENCODED_TOGETHER = 512
+
+
 @lru_cache(maxsize=2)
 def bpe_table(model: bytes) -> ChunkTable:
-    """The chunk table of a ``tokenizers`` file, kept for all tasks of one Python worker."""
+    """The chunk table of a ``tokenizers`` file, kept for all tasks of one Python worker.
+
+    The library spends more on each call than on a word. Special tokens end what stands
+    before them, so one put between chunks keeps these apart in a single call.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(model.decode()).encode_batch_fast
-    return ChunkTable(lambda chunks: (x.ids for x in encode(chunks, add_special_tokens=False)))
+    library = Tokenizer.from_str(model.decode())
+    special = {i: t.content for i, t in library.get_added_tokens_decoder().items()}
+    mark, between = max(special.items())
+
+    def encode(chunks: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(chunks), ENCODED_TOGETHER):
+            some = chunks[at:at + ENCODED_TOGETHER]
+            joined = library.encode_batch_fast([between.join(some)], add_special_tokens=False)
+            ids = np.array(joined[0].ids, np.uint32)
+            stops = np.flatnonzero(ids == mark)
+            if len(stops) != len(some) - 1:  # a chunk has the special token itself
+                for x in library.encode_batch_fast(some, add_special_tokens=False):
+                    yield np.array(x.ids, np.uint32).tobytes()
+                continue
+            flat = ids.tobytes()
+            for start, stop in zip([0, *(4 * stops + 4).tolist()], [*(4 * stops).tolist(), len(flat)]):
+                yield flat[start:stop]
+
+    return ChunkTable(encode)
 
 
 def bpe_ids(text: pa.Array, model: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -105,9 +132,10 @@ def piece_model(model: bytes):
     crossing = any("▁" in sp.id_to_piece(i).lstrip("▁") for i in range(sp.get_piece_size()))
     marker = sp.piece_to_id("▁")
 
-    def encode(chunks: list[str]) -> list[list[int]]:
+    def encode(chunks: list[str]) -> Iterator[bytes]:
         # The processor puts a marker in front of what it gets, in place of the first space.
-        return [ids or [marker] for ids in sp.encode([c[1:] for c in chunks], num_threads=1)]
+        for ids in sp.encode([c[1:] for c in chunks], num_threads=1):
+            yield array("I", ids or [marker]).tobytes()
 
     return sp, None if crossing else ChunkTable(encode)
 

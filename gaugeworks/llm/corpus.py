@@ -17,7 +17,7 @@ from gaugeworks.sources.tables import table_path
 
 # Bytes of text that one step inside a Python worker holds at a time; a single longer
 # text is a step of its own.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 6_000_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +45,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about STEP_BYTES of ``column``; null becomes empty."""
+def steps(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES
+          ) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``limit`` bytes of ``column``; null becomes empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         kind = batch.schema.field(at).type
@@ -56,7 +57,7 @@ def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[p
         start = 0
         while start < len(batch):
             before = size[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(size, before + STEP_BYTES)))
+            stop = max(start + 1, int(np.searchsorted(size, before + limit)))
             yield batch.slice(start, stop - start)
             start = stop
 
