@@ -42,13 +42,38 @@ def shingle_sets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     windows, first = window_hashes(hashes, words.ends, SHINGLE)
     short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE))
     whole = [xxhash.xxh3_64_intdigest(hashes[words.ends[i]:words.ends[i + 1]].tobytes()) for i in short]
-    value = np.concatenate([windows, np.array(whole, np.uint64)])
-    text_of = np.concatenate([owner[first], short])
-    order = np.lexsort((value, text_of))
-    value, text_of = value[order], text_of[order]
+    sizes = np.bincount(owner[first], minlength=len(text))
+    value = np.insert(windows, (np.cumsum(sizes) - sizes)[short], np.array(whole, np.uint64))
+    sizes[short] = 1
+    ends = np.append(0, np.cumsum(sizes))
+    for start, stop in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        value[start:stop].sort()
     new = np.ones(len(value), bool)
-    new[1:] = (value[1:] != value[:-1]) | (text_of[1:] != text_of[:-1])
-    return value[new], np.append(0, np.cumsum(np.bincount(text_of[new], minlength=len(text))))
+    new[1:] = value[1:] != value[:-1]
+    new[ends[:-1][sizes > 0]] = True
+    return value[new], np.append(0, np.cumsum(new))[ends]
+
+
+def parity_bits(sets: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A bit string for each set: bit i is the parity of its shingles that fall on i.
+
+    Two of them differ in no more bits than the sets have shingles that only one of both
+    has. The length is a power of two of at least the set's size and 64.
+    """
+    sizes = np.diff(ends)
+    length = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    base = np.append(0, np.cumsum(length))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = base[owner] + (sets & (length[owner] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(at, minlength=base[-1]) & 1).astype(bool))
+    return binary_array(bits, base // 8)
+
+
+def most_common(x: np.ndarray, y: np.ndarray, m: int, n: int) -> int:
+    """The most shingles that sets of m and n can share by their parity bits x and y."""
+    short, long = (x, y) if len(x) < len(y) else (y, x)
+    apart = np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short)
+    return (m + n - int(apart.sum())) // 2
 
 
 def _set_ids(sets: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -59,7 +84,8 @@ def _set_ids(sets: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, set_id and n_shingles per row, and ``common``: what many sets of its step have."""
+    """doc_id, set_id, n_shingles and parity bits per row, and what many sets of a step have in
+    ``common``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             sets, ends = shingle_sets(batch.column(1))
@@ -71,13 +97,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
             often = count >= SEEN_TOGETHER
             common = [list(zip(shingle[often].view(np.int64).tolist(), count[often].tolist()))]
             yield pa.record_batch(
-                [batch.column(0), ids, np.diff(ends),
+                [batch.column(0), ids, np.diff(ends), parity_bits(sets, ends),
                  pa.array(common + [None] * (len(batch) - 1),
                           pa.list_(pa.struct([("shingle", pa.int64()), ("count", pa.int64())])))],
-                names=["doc_id", "set_id", "n_shingles", "common"])
+                names=["doc_id", "set_id", "n_shingles", "parity", "common"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, set_id long, n_shingles long, common array<struct<shingle:long,count:long>>")
+        find, "doc_id long, set_id long, n_shingles long, parity binary, "
+              "common array<struct<shingle:long,count:long>>")
 
 
 def common_shingles(found: DataFrame) -> np.ndarray:
@@ -165,15 +192,16 @@ def _and_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def candidate_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """set_id and ``shingles`` (binary, ascending unsigned 64-bit) of the sets in the index.
+def wanted_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """set_id and ``shingles`` (binary, ascending unsigned 64-bit) of the sets in ``pairs``.
 
-    They are made from the texts again, which costs less than keeping all sets. A bit filter
-    of fixed size drops most others before they are moved; what it lets through does no harm.
+    They are made from the texts again, which takes less room than keeping all sets. A bit
+    filter of fixed size drops most others before they are moved; what it lets through does
+    no harm.
     """
-    bit = F.pmod("set_id", F.lit(FILTER_BITS))
-    words = places.select(F.shiftright(bit, 6).alias("word"), F.expr(
-        f"shiftleft(1L, cast(pmod(set_id, {FILTER_BITS}) & 63 as int))").alias("bit")).groupBy(
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    words = ids.select(F.expr(f"pmod(id, {FILTER_BITS}) >> 6").alias("word"), F.expr(
+        f"shiftleft(1L, cast(pmod(id, {FILTER_BITS}) & 63 as int))").alias("bit")).groupBy(
         "word").agg(F.bit_or("bit").alias("bits")).toArrow()
     filled = np.zeros(FILTER_BITS // 64, np.int64)
     filled[words["word"].to_numpy()] = words["bits"].to_numpy()
@@ -188,27 +216,51 @@ def candidate_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
             yield pa.record_batch([ids[use], binary_array(sets, ends).take(pa.array(use))],
                                   names=["set_id", "shingles"])
 
-    return docs.select("text").mapInArrow(keep, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return docs.select("text").mapInArrow(keep, "set_id long, shingles binary").join(
+        ids.distinct(), F.col("set_id") == F.col("id"), "left_semi").dropDuplicates(["set_id"])
 
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with their sizes ``m`` and ``n`` and the number of shingles in ``common``."""
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of a as x and that of b as y."""
+    side = lambda name, to: sets.select(F.col("set_id").alias(name), F.col(column).alias(to))
+    return pairs.join(side("b", "y"), "b").join(side("a", "x"), "a").select(*pairs.columns, "x", "y")
+
+
+def compare(pairs: DataFrame, sizes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b, need) of sets with their sizes m and n and the shingles in ``common``.
+
+    ``sizes`` has set_id, n_shingles and parity of all sets. Pairs that can't have ``need``
+    shingles in common by their parity bits are left out; the others are compared in full.
+    """
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            need, m, n = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            use = [most_common(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8),
+                               m[i], n[i]) >= need[i]
+                   for i, (x, y) in enumerate(zip(batch.column(5), batch.column(6)))]
+            yield batch.select(["a", "b", "m", "n"]).filter(pa.array(use, pa.bool_()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for x, y in zip(batch.column(2), batch.column(3)):
+            common = []
+            for x, y in zip(batch.column(4), batch.column(5)):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 short, long = (x, y) if len(x) < len(y) else (y, x)
                 at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-                rows.append((len(x), len(y), int((long[at] == short).sum())))
-            yield pa.record_batch([*batch.columns[:2], *(pa.array([r[i] for r in rows], pa.int64())
-                                                         for i in range(3))],
+                common.append(int((long[at] == short).sum()))
+            yield pa.record_batch([*batch.columns[:4], pa.array(common, pa.int64())],
                                   names=["a", "b", "m", "n", "common"])
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(
-        count, "a long, b long, m long, n long, common long")
+    size = lambda name, to: sizes.select(F.col("set_id").alias(name), F.struct("n_shingles", "parity").alias(to))
+    left = pairs.join(size("b", "y"), "b").join(size("a", "x"), "a").select(
+        "a", "b", F.coalesce("need", F.ceil(4 * (F.col("x.n_shingles") + F.col("y.n_shingles")) / 9)).alias("need"),
+        F.col("x.n_shingles").alias("m"), F.col("y.n_shingles").alias("n"),
+        F.col("x.parity").alias("p"), F.col("y.parity").alias("q")).mapInArrow(
+        possible, "a long, b long, m long, n long").checkpoint()
+    kind = "a long, b long, m long, n long, common long"
+    if left.isEmpty():
+        return docs.sparkSession.createDataFrame([], kind)
+    return _with_both(left, wanted_sets(docs, left), "shingles").mapInArrow(count, kind).checkpoint()
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -223,18 +275,20 @@ def _stars(links: DataFrame) -> DataFrame:
 
 
 def _open_pairs(places: DataFrame, stars: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of centres (a, b) that share an index list but are in different components so far.
+    """Pairs of centres (a, b) that share an index list but are in different components so far,
+    and the shingles they ``need`` in common for two of their members to link.
 
     A list is left out if one component has it all, and a pair if sizes or positions in the
     list leave its members too few shingles in common.
     """
-    known = stars.select(F.col("member").alias("set_id"), "centre").join(
+    known = stars.select(F.col("member").alias("set_id"), "centre", "slack").join(
         labels.select(F.col("node").alias("set_id"), "label"), "set_id", "right")
     placed = places.join(known, "set_id", "left").select(
         "shingle", "n", "position", F.coalesce("centre", "set_id").alias("centre"),
-        F.coalesce("label", "set_id").alias("label"))
+        F.coalesce("label", "set_id").alias("label"), F.coalesce("slack", F.lit(0)).alias("slack"))
     per_centre = placed.groupBy("shingle", "centre").agg(
         F.first("label").alias("label"), F.min("n").alias("low"), F.max("n").alias("high"),
+        F.max("slack").alias("slack"),
         F.max("position").alias("before"), F.max(F.col("n") - F.col("position")).alias("after"))
     mixed = per_centre.groupBy("shingle").agg(
         F.min("label").alias("one"), F.max("label").alias("other")).where("one < other").select("shingle")
@@ -243,7 +297,9 @@ def _open_pairs(places: DataFrame, stars: DataFrame, labels: DataFrame) -> DataF
         x.shingle = y.shingle AND x.centre < y.centre AND x.label != y.label
         AND 5 * x.high >= 4 * y.low AND 5 * y.high >= 4 * x.low
         AND 9 * (least(x.before, y.before) + least(x.after, y.after)) >= 4 * (x.low + y.low)""")).select(
-        F.col("x.centre").alias("a"), F.col("y.centre").alias("b")).distinct()
+        F.col("x.centre").alias("a"), F.col("y.centre").alias("b"),
+        (F.ceil(4 * (F.col("x.low") + F.col("y.low")) / 9) - F.col("x.slack") - F.col("y.slack")).alias("need")
+    ).groupBy("a", "b").agg(F.min("need").alias("need"))
 
 
 def _member_pairs(compared: DataFrame, stars: DataFrame) -> DataFrame:
@@ -267,7 +323,8 @@ def _member_pairs(compared: DataFrame, stars: DataFrame) -> DataFrame:
     return half.join(side("b"), "b").where(enough(
         F.col("common") + F.col("a_.slack") + F.col("b_.slack"), F.col("a_.n"), F.col("b_.n"))).where(
         (F.col("a_.member") != F.col("a")) | (F.col("b_.member") != F.col("b"))).select(
-        F.col("a_.member").alias("a"), F.col("b_.member").alias("b")).distinct()
+        F.col("a_.member").alias("a"), F.col("b_.member").alias("b")).distinct().withColumn(
+        "need", F.lit(None).cast("long"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -281,13 +338,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     found = stored(document_sets(docs), "document-sets")
     places = stored(index_places(docs, common_shingles(found)), "index-places")
-    sets = stored(candidate_sets(docs, places), "candidate-sets")
+    sizes = found.where("n_shingles > 0").select("set_id", "n_shingles", "parity").dropDuplicates(
+        ["set_id"]).checkpoint()
     linked = enough(F.col("common"), F.col("m"), F.col("n"))
-    led = places.where("lead != set_id").select(F.col("lead").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = compare(led, sets).where(linked).checkpoint()
+    led = places.where("lead != set_id").select(
+        F.col("lead").alias("a"), F.col("set_id").alias("b"), F.lit(None).cast("long").alias("need")).distinct()
+    links = compare(led, sizes, docs).where(linked)
     stars = _stars(links).checkpoint()
-    between = compare(_open_pairs(places, stars, components(links)), sets).checkpoint()
-    rest = compare(_member_pairs(between, stars), sets)
+    between = compare(_open_pairs(places, stars, components(links)), sizes, docs)
+    rest = compare(_member_pairs(between, stars), sizes, docs)
     labels = components(links.unionByName(between.where(linked)).unionByName(rest.where(linked)))
     named = found.join(labels.select(F.col("node").alias("set_id"), "label"), "set_id", "left").select(
         "doc_id", "n_shingles", "set_id", F.coalesce("label", "set_id").alias("label"))
