@@ -134,8 +134,8 @@ def _first_seen(ids: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def index_places(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The index lists that hold two sets and more, one row for each place: shingle, set_id, n,
-    position, and ``lead``, the first set of about this size in the list."""
+    """The index lists that hold two sets and more, one row for each place: shingle, set_id, n
+    and position."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in steps(batches):
@@ -150,41 +150,32 @@ def index_places(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 [sets[order][use].view(np.int64), ids[owner][use], sizes[owner][use].astype(np.int32),
                  position[use].astype(np.int32)], names=["shingle", "set_id", "n", "position"])
 
-    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come by shingle, size and set. The last row waits for the one after it."""
-        held = np.zeros((0, 4), np.int64)
-        shingle = band = lead = None
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by shingle and set. The last row waits for the one after it."""
+        held, before = np.zeros((0, 4), np.int64), None
         for batch in _and_none(batches):
             new = held[:0] if batch is None else np.column_stack(
                 [x.to_numpy(zero_copy_only=False) for x in batch.columns]).astype(np.int64)
             rows = np.concatenate([held, new])
-            if len(rows) == 0:
-                continue
             again = np.zeros(len(rows), bool)  # the same set from another task
             again[1:] = (rows[1:, :2] == rows[:-1, :2]).all(axis=1)
             rows = rows[~again]
+            if len(rows) == 0:
+                continue
             ready = len(rows) if batch is None else len(rows) - 1
-            bands = np.floor(np.log(rows[:, 2]) / np.log(1.25)).astype(np.int64)
             same = np.zeros(len(rows) + 1, bool)
             same[1:-1] = rows[1:, 0] == rows[:-1, 0]
-            same[0] = rows[0, 0] == shingle
-            starts = np.ones(len(rows), bool)
-            starts[1:] = ~same[1:-1] | (bands[1:] != bands[:-1])
-            starts[0] = not (same[0] and bands[0] == band)
-            at = np.maximum.accumulate(np.where(starts, np.arange(len(rows)), -1))
-            leads = np.where(at < 0, lead if lead is not None else 0, rows[np.maximum(at, 0), 1])
-            keep = (same[:-1] | same[1:])[:ready]
-            if ready:
-                shingle, band, lead = rows[ready - 1, 0], bands[ready - 1], leads[ready - 1]
+            same[0] = rows[0, 0] == before
+            out = rows[:ready][(same[:-1] | same[1:])[:ready]]
+            before = rows[ready - 1, 0] if ready else before
             held = rows[ready:]
-            out = rows[:ready][keep]
             yield pa.record_batch([out[:, 0], out[:, 1], out[:, 2].astype(np.int32),
-                                   out[:, 3].astype(np.int32), leads[:ready][keep]],
-                                  names=["shingle", "set_id", "n", "position", "lead"])
+                                   out[:, 3].astype(np.int32)],
+                                  names=["shingle", "set_id", "n", "position"])
 
     kind = "shingle long, set_id long, n int, position int"
     return docs.select("text").mapInArrow(post, kind).repartition("shingle").sortWithinPartitions(
-        "shingle", "n", "set_id").mapInArrow(lists, kind + ", lead long")
+        "shingle", "set_id").mapInArrow(shared, kind)
 
 
 def _and_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -263,6 +254,25 @@ def compare(pairs: DataFrame, sizes: DataFrame, docs: DataFrame) -> DataFrame:
     return _with_both(left, wanted_sets(docs, left), "shingles").mapInArrow(count, kind).checkpoint()
 
 
+def _likely_centres(places: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each set b with the set that most often is the centre of its lists.
+
+    A list's centre for sets of about one size is the one with the largest part of its own
+    prefix in the index: a text that others were made from shares all of it. One pair a set,
+    however many similar sets there are; links that these pairs miss are found between
+    centres afterwards.
+    """
+    shared = places.groupBy("set_id").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
+    sized = places.join(shared, "set_id").select(
+        "shingle", "set_id", "share", F.floor(F.log("n") / F.log(F.lit(1.25))).alias("band"))
+    led = sized.groupBy("shingle", "band").agg(
+        F.max_by("set_id", F.struct("share", "set_id")).alias("lead"))
+    return sized.join(led, ["shingle", "band"]).where("lead != set_id").groupBy("set_id", "lead").agg(
+        F.count(F.lit(1)).alias("lists")).groupBy(F.col("set_id").alias("b")).agg(
+        F.max_by("lead", F.struct("lists", "lead")).alias("a")).select(
+        "a", "b", F.lit(None).cast("long").alias("need"))
+
+
 def _stars(links: DataFrame) -> DataFrame:
     """``member``, its ``centre`` and ``slack``, the member's shingles that the centre lacks.
 
@@ -302,12 +312,14 @@ def _open_pairs(places: DataFrame, stars: DataFrame, labels: DataFrame) -> DataF
     ).groupBy("a", "b").agg(F.min("need").alias("need"))
 
 
-def _member_pairs(compared: DataFrame, stars: DataFrame) -> DataFrame:
+def _member_pairs(compared: DataFrame, stars: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of members (a, b) whose link the answers of their centres leave open.
 
     Two members have at most their centres' common shingles and their own slack in common.
     """
-    apart = compared.where(~enough(F.col("common"), F.col("m"), F.col("n")))
+    label = lambda name: labels.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
+    apart = compared.join(label("a"), "a", "left").join(label("b"), "b", "left").where(
+        F.coalesce("a_label", "a") != F.coalesce("b_label", "b"))
     own = compared.select(F.col("a").alias("member"), F.col("m").alias("n")).unionByName(
         compared.select(F.col("b").alias("member"), "n")).distinct().select(
         "member", F.col("member").alias("centre"), F.lit(0).cast("long").alias("slack"), "n")
@@ -341,13 +353,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sizes = found.where("n_shingles > 0").select("set_id", "n_shingles", "parity").dropDuplicates(
         ["set_id"]).checkpoint()
     linked = enough(F.col("common"), F.col("m"), F.col("n"))
-    led = places.where("lead != set_id").select(
-        F.col("lead").alias("a"), F.col("set_id").alias("b"), F.lit(None).cast("long").alias("need")).distinct()
-    links = compare(led, sizes, docs).where(linked)
+    links = compare(_likely_centres(places), sizes, docs).where(linked)
     stars = _stars(links).checkpoint()
     between = compare(_open_pairs(places, stars, components(links)), sizes, docs)
-    rest = compare(_member_pairs(between, stars), sizes, docs)
-    labels = components(links.unionByName(between.where(linked)).unionByName(rest.where(linked)))
+    links = links.unionByName(between.where(linked))
+    labels = components(links)
+    rest = compare(_member_pairs(between, stars, labels), sizes, docs).where(linked)
+    if not rest.isEmpty():
+        labels = components(links.unionByName(rest))
     named = found.join(labels.select(F.col("node").alias("set_id"), "label"), "set_id", "left").select(
         "doc_id", "n_shingles", "set_id", F.coalesce("label", "set_id").alias("label"))
     names = named.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("lowest"))
