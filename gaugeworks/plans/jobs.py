@@ -80,11 +80,8 @@ def detect_with_model_job(spark: SparkSession, root: str, method: str = "isolati
         model = KMeansModel.load(f"{base}/kmeans")
         pc = model.getPredictionCol()
         pred = model.transform(cl.assemble(scaled, FRAME_COLUMNS, model.getFeaturesCol()))
-        sizes = pred.groupBy(pc).count()
-        small = sizes.agg(F.min("count")).first()[0]
-        rare = sizes.where(F.col("count") == F.lit(small)).select(pc)
-        flagged = pred.join(F.broadcast(rare), pc).select(
-            "key", F.col(pc).cast("double").alias("value"))
+        flagged = cl.rare_clusters(pred.withColumnRenamed(pc, "cluster")).select(
+            "key", F.col("cluster").cast("double").alias("value"))
     path = out or table_dir(spark, "anomalies", root)
     run = cycle or f"{method}-{name}-{as_of_ms}"
     written = append_run(flagged.withColumn("type", F.lit(method)), path, method, run)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.timecols import utc_day
+from gaugeworks.functions.timecols import key_text, utc_day
 from gaugeworks.operators.points import crossings
 from gaugeworks.sources.sinks import table_dir
 from gaugeworks.sources.tables import metric_docs, read_table, unique_docs
@@ -35,7 +35,7 @@ def _anomalies(buckets: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _open_tail(closed: DataFrame, docs: DataFrame, width_ms: int, restrict: bool) -> DataFrame:
     """Buckets a finite input left open: the batch twin's buckets the stream never closed."""
-    twin = batch_buckets(docs, width_ms, SYSTEM, restrict)
+    twin = batch_buckets(on_time(docs), width_ms, SYSTEM, restrict)
     tail = twin.join(closed.select("host", "field", "key"), ["host", "field", "key"], "left_anti")
     return tail.select(*closed.columns)
 
@@ -62,7 +62,7 @@ def stream_point_detection_job(spark: SparkSession, root: str) -> DataFrame:
 
 def point_detection_batch(spark: SparkSession, root: str, docs: DataFrame | None = None
                           ) -> DataFrame:
-    """Batch twin of the streaming point detection over the same rows."""
+    """Batch twin of the streaming point detection, with late rows."""
     docs = docs if docs is not None else metric_docs(spark, root)
     return _anomalies(batch_buckets(docs, TEN_SECONDS, SYSTEM, True),
                       read_table(spark, root, "threshold_rules"))
@@ -141,7 +141,7 @@ def host_daily_health(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.when(free, F.col("value"))).alias("min_free"),
         F.count(F.when(late, 1)).alias("late_rows"))
     anomalies = (stream_point_detection(spark, root)
-                 .groupBy("host", F.date_format(F.timestamp_millis("key"), "yyyy-MM-dd").alias("day"))
+                 .groupBy("host", key_text("key", "yyyy-MM-dd").alias("day"))
                  .agg(F.count(F.lit(1)).alias("anomalies")))
     return daily.join(anomalies, ["host", "day"], "left").select(
         "host", "day", "rows", "avg_shortterm", "min_free", "late_rows",
@@ -218,9 +218,9 @@ def anomaly_upsert(spark: SparkSession, root: str, out: str | None = None,
 
 
 def _run_sql(cond: str) -> str:
+    """Point detection over the rows that meet ``cond``, late ones too."""
     return STREAM_POINT_DETECTION_JOB_SQL.replace(
-        "WHERE ts IS NOT NULL AND host IS NOT NULL AND",
-        f"WHERE {cond} AND ts IS NOT NULL AND host IS NOT NULL AND", 1)
+        "AND epoch_us(ingest_ts) - epoch_us(ts) <= 600000000", f"AND {cond}", 1)
 
 
 ANOMALY_UPSERT_SQL = f"""

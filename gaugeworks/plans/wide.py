@@ -5,6 +5,8 @@ only pass over the raw documents, and each job here is one plan on top of it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,9 +261,11 @@ def point_detection(spark: SparkSession, root: str, match: str = "contains") ->
 
 
 def point_detection_job(spark: SparkSession, root: str, out: str | None = None,
-                        run_id: str = "point", run_ts: str | None = None) -> DataFrame:
-    """Detect point anomalies on the frame and add them to the anomaly table as one run
-    of method 'point' (a rerun with the same run id replaces its rows)."""
+                        run_id: str | None = None, run_ts: str | None = None) -> DataFrame:
+    """Detect point anomalies on the frame and add them to the anomaly table as one run of
+    method 'point'. Each call is a run of its own, named by its time; a retry that passes the
+    run id of an earlier call replaces that call's rows."""
+    run_id = run_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
     path = out or table_dir(spark, "anomalies", root)
     written = append_run(point_detection(spark, root), path, "point", run_id, run_ts)
     return written.select("key", "time", "metric", "rule_id", "value", "threshold",

@@ -7,11 +7,12 @@ All writes are idempotent: a rerun overwrites what the same run wrote before
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.session import work_dir
+from gaugeworks.session import ensure_checkpoint_dir, work_dir
 
 
 class EmptyFrame(RuntimeError):
@@ -27,32 +28,28 @@ def table_dir(spark: SparkSession, name: str, scope: str = "") -> str:
 def write_keyed(df: DataFrame, path: str, key: str = "key", fail_empty: bool = True) -> DataFrame:
     """Write a frame sorted by ``key`` within files (overwrite) and return the table.
 
-    The emptiness check reads the written table, so the plan runs once.
+    The frame is checkpointed first, so its plan runs once and an empty frame fails before
+    it touches the table that is there.
     """
-    df.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    if fail_empty and out.isEmpty():
-        raise EmptyFrame(f"the frame written to {path} has no rows")
-    return out
-
-
-def write_partitioned(df: DataFrame, path: str, by: list[str]) -> DataFrame:
-    """Overwrite a table partitioned by ``by`` and return it."""
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    ensure_checkpoint_dir(df.sparkSession)
+    frame = df.checkpoint()
+    if fail_empty and frame.isEmpty():
+        raise EmptyFrame(f"the frame for {path} has no rows")
+    frame.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def append_run(df: DataFrame, path: str, method: str, run_id: str,
                run_ts: str | None = None) -> DataFrame:
-    """Add a run to the anomaly table, partitioned by (method, run_id).
+    """Add a run to the anomaly table, partitioned by (method, run_id), and return it.
 
-    Dynamic partition overwrite replaces only this run's partition: appending the
-    same run twice leaves one copy, other runs stay untouched.
+    The run's own partition is written as a whole, with its schema even if it has no rows:
+    the same run twice leaves one copy, an empty rerun clears its earlier rows, and other
+    runs stay untouched.
     """
     ts = F.to_timestamp(F.lit(run_ts)) if run_ts else F.current_timestamp()
-    (df.withColumn("run_ts", ts).withColumn("method", F.lit(method))
-     .withColumn("run_id", F.lit(run_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("method", "run_id").parquet(path))
-    return (df.sparkSession.read.parquet(path)
-            .where((F.col("method") == method) & (F.col("run_id") == run_id)))
+    rows = df.withColumn("run_ts", ts)
+    part = f"{path}/method={quote(method, safe='')}/run_id={quote(run_id, safe='')}"
+    rows.write.mode("overwrite").parquet(part)
+    return df.sparkSession.read.schema(rows.schema).parquet(part).withColumns(
+        {"method": F.lit(method), "run_id": F.lit(run_id)})

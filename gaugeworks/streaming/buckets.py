@@ -14,14 +14,15 @@ BUCKET_SCHEMA = "host string, field string, key long, avg_value double, docs lon
 
 
 def on_time(docs: DataFrame) -> DataFrame:
-    """Rows with ts and host whose arrival is at most 10 minutes after their sample time."""
-    return docs.where(F.col("ts").isNotNull() & F.col("host").isNotNull()
-                      & ((F.unix_micros("ingest_ts") - F.unix_micros("ts")) <= F.lit(LATE_US)))
+    """Rows whose arrival is at most 10 minutes after their sample time."""
+    return docs.where((F.unix_micros("ingest_ts") - F.unix_micros("ts")) <= F.lit(LATE_US))
 
 
 def field_rows(docs: DataFrame, families: tuple[Family, ...] = SYSTEM,
                restrict: bool = False) -> DataFrame:
-    rows = label_families(on_time(docs), families, restrict=restrict)
+    """Rows of the families' fields that have a sample time and a host."""
+    placed = docs.where(F.col("ts").isNotNull() & F.col("host").isNotNull())
+    rows = label_families(placed, families, restrict=restrict)
     return rows.where(F.col("field").isNotNull()).select(
         "doc_id", "metric", "host", "field", "value", "ts")
 
@@ -33,7 +34,7 @@ def stream_buckets(stream: DataFrame, width: str, families: tuple[Family, ...] =
     The watermark trails the largest sample time by the lateness bound; it both
     expires the de-duplication state of re-delivered rows and closes buckets.
     """
-    rows = (field_rows(stream, families, restrict).withWatermark("ts", LATENESS)
+    rows = (field_rows(on_time(stream), families, restrict).withWatermark("ts", LATENESS)
             .dropDuplicatesWithinWatermark(["doc_id", "metric"]))
     agg = rows.groupBy("host", "field", F.window("ts", width).alias("w")).agg(
         F.avg("value").alias("avg_value"), F.count(F.lit(1)).alias("docs"))
@@ -43,7 +44,8 @@ def stream_buckets(stream: DataFrame, width: str, families: tuple[Family, ...] =
 
 def batch_buckets(docs: DataFrame, width_ms: int, families: tuple[Family, ...] = SYSTEM,
                   restrict: bool = False) -> DataFrame:
-    """The batch twin of :func:`stream_buckets` over the same rows."""
+    """The batch twin of :func:`stream_buckets`. It takes late rows too: a caller that wants
+    the stream's rows passes them through :func:`on_time`."""
     rows = field_rows(docs, families, restrict).dropDuplicates(["doc_id", "metric"])
     return (rows.withColumn("key", bucket_key(epoch_ms("ts"), width_ms))
             .groupBy("host", "field", "key")
