@@ -4,6 +4,7 @@ encoded once, and its ids are joined back by position."""
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -79,37 +80,84 @@ def _white_space_cuts(data: np.ndarray) -> np.ndarray:
 
 # Distinct chunks that are encoded in one string, with a special token between them.
 ENCODED_TOGETHER = 512
+# A word of Latin letters with marks behind it: two pre-tokens that need no normalising but case.
+PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PROBES = [" The", "the", " Été,", "straße.", " a!?", "Ab", " naïve;"]
 
 
-@lru_cache(maxsize=2)
-def bpe_table(model: bytes) -> ChunkTable:
-    """The chunk table of a ``tokenizers`` file, kept for all tasks of one Python worker.
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself where it can be
+    printed, else the next free one from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    The library spends more on each call than on a word. Special tokens end what stands
-    before them, so one put between chunks keeps these apart in a single call.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    library = Tokenizer.from_str(model.decode())
-    special = {i: t.content for i, t in library.get_added_tokens_decoder().items()}
-    mark, between = max(special.items())
+class BpeEncoder:
+    """Encodes chunks with a ``tokenizers`` file.
 
-    def encode(chunks: list[str]) -> Iterator[bytes]:
+    The library spends most of its time around the merges, on normalising and offsets. Plain
+    words go to its merge model directly, if probes show that this gives the same ids. Others
+    are encoded many at a time: special tokens end what stands before them, so one put
+    between chunks keeps these apart in a single call.
+    """
+
+    def __init__(self, model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._library = Tokenizer.from_str(model.decode())
+        self._merges = self._library.model
+        added = {i: t.content for i, t in self._library.get_added_tokens_decoder().items()}
+        self._mark, self._between = max(added.items())
+        self._letters = _byte_letters()
+        self._marks: dict[str, list[int]] = {}
+        whole = list(self._joined(PROBES))
+        self._plain = next((f for f in (self._cased, self._lowered)
+                            if [f(*PLAIN.fullmatch(p).groups()) for p in PROBES] == whole), None)
+
+    def _pre_token(self, text: str) -> list[int]:
+        return [t.id for t in self._merges.tokenize(
+            text.encode().decode("latin-1").translate(self._letters))]
+
+    def _marked(self, word: str, marks: str) -> bytes:
+        ids = self._pre_token(word)
+        if marks:
+            if marks not in self._marks:
+                self._marks[marks] = self._pre_token(marks)
+            ids += self._marks[marks]
+        return array("I", ids).tobytes()
+
+    def _cased(self, space: str, word: str, marks: str) -> bytes:
+        return self._marked(space + word, marks)
+
+    def _lowered(self, space: str, word: str, marks: str) -> bytes:
+        return self._marked(word.lower(), marks)
+
+    def _joined(self, chunks: list[str]) -> Iterator[bytes]:
         for at in range(0, len(chunks), ENCODED_TOGETHER):
             some = chunks[at:at + ENCODED_TOGETHER]
-            joined = library.encode_batch_fast([between.join(some)], add_special_tokens=False)
+            joined = self._library.encode_batch_fast([self._between.join(some)], add_special_tokens=False)
             ids = np.array(joined[0].ids, np.uint32)
-            stops = np.flatnonzero(ids == mark)
+            stops = np.flatnonzero(ids == self._mark)
             if len(stops) != len(some) - 1:  # a chunk has the special token itself
-                for x in library.encode_batch_fast(some, add_special_tokens=False):
+                for x in self._library.encode_batch_fast(some, add_special_tokens=False):
                     yield np.array(x.ids, np.uint32).tobytes()
                 continue
             flat = ids.tobytes()
             for start, stop in zip([0, *(4 * stops + 4).tolist()], [*(4 * stops).tolist(), len(flat)]):
                 yield flat[start:stop]
 
-    return ChunkTable(encode)
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        plain = [self._plain and PLAIN.fullmatch(c) for c in chunks]
+        others = self._joined([c for c, m in zip(chunks, plain) if not m])
+        return [self._plain(*m.groups()) if m else next(others) for m in plain]
+
+
+@lru_cache(maxsize=2)
+def bpe_table(model: bytes) -> ChunkTable:
+    """The chunk table of a ``tokenizers`` file, kept for all tasks of one Python worker."""
+    return ChunkTable(BpeEncoder(model))
 
 
 def bpe_ids(text: pa.Array, model: bytes) -> tuple[np.ndarray, np.ndarray]:
