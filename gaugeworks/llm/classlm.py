@@ -28,7 +28,7 @@ FREQUENT_SHARE = 20_000  # a word with over 1/20,000 of all tokens is a unit by
 ENDINGS = 4096  # units of the other words, by a hash of their last ENDING_BYTES bytes
 ENDING_BYTES = 3
 CLASS_WEIGHT = 0.95  # of the class model; the rest is the words' plain share
-BLOCK_BYTES = 24_000_000  # of text, whose distinct words are counted and looked up together
+BLOCK_BYTES = 12_000_000  # of text, whose distinct words are counted and looked up together
 END = 0xE0D0E0D0E0D0E0D  # stands for the end of a text among the hashes of words
 
 
