@@ -276,8 +276,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = find_personal(documents(spark, root).select("doc_id", "text"))
     line = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     base = F.filter("spans", lambda s: s["pattern"])
+    of_kind = lambda kind: lambda s: s["kind"] == kind
     return found.select(
-        "doc_id", *[F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+        "doc_id", *[F.size(F.filter(base, of_kind(k))).cast("long").alias(f"n_{k}")
                     for k in PATTERN_KINDS],
         F.sha2(F.array_join(F.transform(base, line), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", line), ",").alias("spans"))

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from gaugeworks.llm import classlm, exact, jaccard, licences, passages, personal, quality
+from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -153,3 +154,10 @@ def test_scores_count_exactly_and_beat_single_words(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.3 * sum(r.n_tokens for r in held)
     empty = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert classlm.score_texts(empty).count() == 0
+
+
+def test_personal_data_counts_every_kind(spark):
+    rows = personal.personal_data(spark, data_dir("odd")).collect()
+    listed = collections.Counter(s.split(":")[0] for r in rows for s in r.spans.split(",") if s)
+    for kind in personal.PATTERN_KINDS:
+        assert 0 < sum(r[f"n_{kind}"] for r in rows) <= listed[kind]
