@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import binary_array, documents, steps, stored
+from gaugeworks.llm.corpus import batch_bytes, binary_array, documents, steps, stored
 from gaugeworks.llm.words import split_words
 
 CLASSES = 64
@@ -29,6 +29,7 @@ ENDINGS = 4096  # units of the other words, by a hash of their last ENDING_BYTES
 ENDING_BYTES = 3
 CLASS_WEIGHT = 0.95  # of the class model; the rest is the words' plain share
 BLOCK_BYTES = 12_000_000  # of text, whose distinct words are counted and looked up together
+BATCH_BYTES = 4_000_000  # of token blocks that a Python worker gets at once, one block at least
 END = 0xE0D0E0D0E0D0E0D  # stands for the end of a text among the hashes of words
 
 
@@ -262,10 +263,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
                      np.full(len(sizes), tokens), np.add.reduceat(plain, at), np.add.reduceat(found, at)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.join(answers, "block").select(
+    scored = blocks.join(answers, "block").select(
         "doc_ids", "held_out", "sizes", "codes", "hashes", "endings", "totals").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
+    with batch_bytes(docs.sparkSession, BATCH_BYTES):
+        return stored(scored, "text-scores")
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
