@@ -111,13 +111,19 @@ class BoostedStumps:
 def samme(df: DataFrame, classes: int, rounds: int = 10, seed: int = 7) -> BoostedStumps:
     """Multi-class AdaBoost (SAMME) over decision stumps on prepared rows.
 
-    Stops early when a stump is no better than chance (err >= 1 - 1/K) or
-    perfect; the weighted rows are checkpointed every five rounds so the plan
+    All classes weigh the same at first, so that rare anomalies count as much as
+    normal rows. Stops early when a stump finds no split, is no better than
+    chance (err >= 1 - 1/K) or perfect; the weighted rows are checkpointed every five rounds so the plan
     does not grow with the number of rounds.
     """
     ensure_checkpoint_dir(df.sparkSession)
     k = max(classes, 2)
-    cur = df.withColumn("_w", F.lit(1.0))
+    sizes = {r["_y"]: r["count"] for r in df.groupBy("_y").count().collect()}  # a row per class
+    share = sum(sizes.values()) / max(len(sizes), 1)
+    weight = F.lit(1.0)
+    for y, size in sizes.items():
+        weight = F.when(F.col("_y") == y, share / size).otherwise(weight)
+    cur = df.withColumn("_w", weight)
     stumps, alphas = [], []
     for m in range(rounds):
         stump = DecisionTreeClassifier(maxDepth=1, seed=seed + m, featuresCol="features",
@@ -127,7 +133,7 @@ def samme(df: DataFrame, classes: int, rounds: int = 10, seed: int = 7) -> Boost
         err = pred.agg((F.sum(F.col("_w") * wrong) / F.sum("_w")).alias("e")).first()["e"]
         if err is None:
             break
-        if err >= 1.0 - 1.0 / k:
+        if err >= 1.0 - 1.0 / k or stump.numNodes == 1:
             if not stumps:
                 stumps, alphas = [stump], [1.0]
             break

@@ -37,8 +37,8 @@ def _fit_predict(rows: DataFrame, method: str, **params):
     return model, model.transform(rows)
 
 
-def _predictions(pred: DataFrame) -> DataFrame:
-    return pred.select(*IDS, "side", "label", F.col("prediction").cast("int").alias("prediction"))
+def _predictions(pred: DataFrame, *more: str) -> DataFrame:
+    return pred.select(*IDS, "side", "label", F.col("prediction").cast("int").alias("prediction"), *more)
 
 
 def random_forest_classifier(spark: SparkSession, root: str, name: str = "host_minute"
@@ -49,8 +49,8 @@ def random_forest_classifier(spark: SparkSession, root: str, name: str = "host_m
     path = model_dir(spark, "random_forest", name)
     model.write().overwrite().save(path)
     record_model(spark, "random_forest", name, path, FEATURES)
-    return _predictions(pred).join(
-        pred.select(*IDS, cf.vector_to_array("probability").alias("probability")), IDS)
+    return _predictions(pred.withColumn("probability", cf.vector_to_array("probability")),
+                        "probability")
 
 
 def decision_tree_classifier(spark: SparkSession, root: str, criterion: str = "entropy",
@@ -67,7 +67,7 @@ def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
     return _predictions(pred)
 
 
-def adaboost_classifier(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
+def adaboost_classifier(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
     """Multi-class boosted decision stumps (SAMME), rows reweighted each round."""
     _, pred = _fit_predict(labelled(spark, root), "adaboost", rounds=rounds)
     return _predictions(pred)

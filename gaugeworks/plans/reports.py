@@ -144,9 +144,8 @@ def ingest_metric_docs(spark: SparkSession, root: str, out: str | None = None,
     clean = docs.where(reason.isNull()).dropDuplicates(SOURCE_COLUMNS)
     clean = clean.select(*SOURCE_COLUMNS, epoch_ms("ts").alias("key"), utc_day("ts").alias("day"))
     path = out or table_dir(spark, "metric_docs_clean", root)
-    # No shuffle by day: each task writes the days it holds, so a big day is
-    # written by many tasks in parallel.
-    clean.sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    # Each task writes few days, and a big day is split over several tasks.
+    clean.hint("rebalance", "day").sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(path)
     schema = T.StructType(METRIC_DOCS.fields + [T.StructField("key", T.LongType()),
                                                 T.StructField("day", T.StringType())])
     return spark.read.schema(schema).parquet(path).select(*SOURCE_COLUMNS, "key", "day")

@@ -45,8 +45,17 @@ def test_ingest_rerun_does_not_double(spark, tmp_path):
     n1 = r.ingest_metric_docs(spark, root, out, q).count()
     n2 = r.ingest_metric_docs(spark, root, out, q).count()
     assert n1 == n2
-    total = spark.read.parquet(f"{root}/metric_docs.parquet").count()
-    assert n1 + spark.read.parquet(q).count() <= total
+    raw = spark.read.parquet(f"{root}/metric_docs.parquet")
+    whole = raw.dropna(subset=["ts", "host", "metric"])
+    assert n1 == whole.distinct().count()
+    assert spark.read.parquet(q).count() == raw.count() - whole.count()
+
+
+def test_ingest_writes_few_files_a_day(spark, tmp_path):
+    out = tmp_path / "clean"
+    r.ingest_metric_docs(spark, data_dir("sf0.01"), str(out), str(tmp_path / "q"))
+    files = [len(list(day.glob("*.parquet"))) for day in out.glob("day=*")]
+    assert files and max(files) <= 2
 
 
 def test_throttle_over_instants_equals_walk_over_every_fire(spark):

@@ -41,6 +41,18 @@ def test_samme_not_worse_than_first_stump(separable):
     assert accn > 0.9
 
 
+def test_samme_finds_rare_anomalies_among_normal_rows(spark):
+    rng = np.random.default_rng(3)
+    # made-up rows: one in five of those with a high first feature is an anomaly
+    x = rng.uniform(0, 1, size=(1000, 2))
+    y = (x[:, 0] > 0.9) & (np.arange(1000) % 5 == 0)
+    df = spark.createDataFrame([(*map(float, v), int(t)) for v, t in zip(x, y)],
+                               "a double, b double, label int")
+    rows = cf.prepared(df, ["a", "b"])
+    found = cf.samme(rows, 2, rounds=5).transform(rows).where("label = 1")
+    assert found.where("prediction = 1").count() >= 0.8 * y.sum() > 0
+
+
 def test_accuracy_counts_nulls_as_wrong(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 2.0), (None, 1.0), (1, None)],
                                "label int, prediction double")
