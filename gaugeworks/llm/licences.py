@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,41 +22,76 @@ GRAM = 3  # words of a fingerprint
 WINNOW = 3  # of so many fingerprints in a row at least one is kept
 COVERAGE = 0.8  # of a template's words that a match must have
 
+# Words that tell a licence from its relatives stand in braces: a match must have them all, with no
+# such word of another licence in between.
+GNU = [("GPL", "GNU {General Public} License", ("1", "2", "3")),
+       ("LGPL", "GNU {Lesser General Public} License", ("2", "2.1", "3")),
+       ("LGPL", "GNU {Library General Public} License", ("2",)),
+       ("AGPL", "GNU {Affero General Public} License", ("3",)),
+       ("GFDL", "GNU {Free Documentation} License", ("1.1", "1.2", "1.3"))]
+CC_PARTS = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share Alike"),
+            "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works")}
+CC_KINDS = ((), ("SA",), ("NC",), ("ND",), ("NC", "SA"), ("NC", "ND"))
+CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for short, title, versions in GNU:
+        for v in versions:
+            full = v if "." in v else f"{v}.0"
+            for number in sorted({v, full}):
+                yield f"{short}-{full}", f"This work is licensed under the {title}, version {{{number}}}."
+                yield f"{short}-{full}", f"This work is licensed under the {title} {{v{number}}}."
+            terms = f"under the terms of the {title}"
+            published = "as published by the Free Software Foundation"
+            yield f"{short}-{full}", f"{terms} {published}, either version {{{v}}} of the License"
+            yield f"{short}-{full}", (f"it {terms} {published}, either version {{{v}}} of the License, "
+                                      "or (at your option) any later version.")
+            yield f"{short}-{full}", f"it {terms} version {{{v}}} {published}."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for kind in CC_KINDS:
+        for version, scope in CC_VERSIONS.items():
+            short = "-".join(("BY", *kind))
+            name = f"CC-{short}-{version}"
+            for joint in ("-", " ") if kind else ("-",):
+                yield name, f"Licensed under {{CC {short.replace('-', joint)} {version}}}."
+                for parts in product(*(CC_PARTS[k] for k in kind)):
+                    title = joint.join(("Attribution", *parts))
+                    yield name, (f"This work is licensed under a Creative Commons {{{title} {version}}} "
+                                 f"{scope} License.")
+
+
 # Notices as licensors word them: identifier and text.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under the {MIT} License."),
+    ("MIT", "Licensed under the {MIT} License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction, including without limitation the rights to use, copy, modify, merge, "
             "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
             "to whom the Software is furnished to do so, subject to the following conditions"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-1.1", "Licensed under the {Apache} License, Version {1.1}"),
+    ("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed "
                    "under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
                    "CONDITIONS OF ANY KIND, either express or implied."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software "
-                "Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free "
-                 "Software Foundation; either version 2.1 of the License"),
-    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free "
-                 "Software Foundation, either version 3 of the License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the {Mozilla} Public License Version {1.1}"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}."),
+    ("BSD", "Released under the {BSD} License."),
+    ("BSD", "Licensed under the {BSD} License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
+    ("ISC", "Released under the {ISC} License."),
+    ("ISC", "Licensed under the {ISC} License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted, provided that the above copyright notice and this permission "
             "notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
-    ("CC0-1.0", "dedicated to the public domain under CC0 1.0."),
+    ("CC0-1.0", "dedicated to the public domain under {CC0 1.0}."),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
 ]
 EDGES = re.compile(r"^[^\w]+|[^\w]+$")
 
@@ -69,12 +105,31 @@ def _hashes(words: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w.encode()) for w in words], np.uint64)
 
 
+def _marked(text: str) -> frozenset[int]:
+    """Places of a template's words in braces."""
+    inside, places = False, set()
+    for i, word in enumerate(text.split()):
+        inside |= "{" in word
+        if inside:
+            places.add(i)
+        inside &= "}" not in word
+    return frozenset(places)
+
+
 class TemplateIndex:
     """An inverted index from the winnowed fingerprints of templates to (template, position)."""
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         self.words = [_hashes([_plain(w) for w in text.split()]) for _, text in templates]
+        self.marked = [_marked(text) for _, text in templates]
+        # Per template: words that identify other licences and that its own never has.
+        own = defaultdict(set)
+        for name, words in zip(self.names, self.words):
+            own[name].update(words.tolist())
+        telling = {int(words[i]) for words, marked in zip(self.words, self.marked) for i in marked}
+        foreign = {name: frozenset(telling - words) for name, words in own.items()}
+        self.foreign = [foreign[name] for name in self.names]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, words in enumerate(self.words):
             grams, _ = window_hashes(words, np.array([0, len(words)]), GRAM)
@@ -85,24 +140,34 @@ class TemplateIndex:
         self.keys = np.array(sorted(self.places), np.uint64)
 
 
-def align(template: np.ndarray, words: np.ndarray, diagonal: int, band: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, diagonal: int, band: int,
+          marked: frozenset[int] = frozenset(), foreign: frozenset[int] = frozenset()
+          ) -> tuple[int, int, int]:
     """Most words of ``template`` found in order in ``words``: (matched, first, last + 1).
 
     Only cells within ``band`` of the diagonal (position in words less that in the template)
-    are filled, so the work is the template's length times the band.
+    are filled, so the work is the template's length times the band. The words at the places
+    ``marked`` must all be found, without a ``foreign`` word between them; else matched is
+    negative.
     """
     none = (0, 0, 0)  # matched, -first, -last: more matches first, then the tighter end
-    row = {}
+    fail = (-len(template) - 1, 0, 0)
+    row, start, text = {}, none, words.tolist()
     for i, word in enumerate(template.tolist()):
         new: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(0, i + diagonal - band), min(len(words), i + diagonal + band + 1)):
-            best = max(row.get(j, none), new.get(j - 1, none))
-            if words[j] == word:
-                before = row.get(j - 1, none)
+        between = bool(marked) and min(marked) <= i < max(marked)
+        for j in range(max(0, i + diagonal - band), min(len(text), i + diagonal + band + 1)):
+            best = fail if i in marked else row.get(j, start)
+            if not (between and text[j] in foreign):
+                best = max(best, new.get(j - 1, fail))
+            if text[j] == word:
+                before = row.get(j - 1, start)
                 first = before[1] if before[0] else -j
                 best = max(best, (before[0] + 1, first, -j))
             new[j] = best
         row = new
+        if i in marked:
+            start = fail
     matched, first, last = max(row.values(), default=none)
     return matched, -first, 1 - last
 
@@ -121,7 +186,9 @@ def _matches(text_words: np.ndarray, hits: list[tuple[int, int, int]], index: Te
         tried[t] = diagonal
         low = max(0, diagonal - band)
         part = text_words[low:diagonal + len(template) + band]
-        matched, first, last = align(template, part, diagonal - low, band)
+        if not {int(template[i]) for i in index.marked[t]} <= set(part.tolist()):
+            continue
+        matched, first, last = align(template, part, diagonal - low, band, index.marked[t], index.foreign[t])
         if matched >= coverage * len(template):
             found.append((t, matched, low + first, low + last))
     best = []
@@ -142,7 +209,8 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     template's words matched), start and end (exclusive) in code points.
 
     Documents without a notice, and null or empty texts, give no row. Repeated rows are
-    scanned each. Of overlapping matches the one with more matched words is reported.
+    scanned each. Of overlapping matches the one with more matched words is reported. Words in
+    braces in a template identify its licence and must all be there.
     """
     wanted = tuple(templates)
 

@@ -99,6 +99,31 @@ def test_licence_notice_with_a_changed_word(spark):
     assert rows[3][1][got[1].start:got[1].end] == "Licensed under CC BY-NC 4.0."
 
 
+@pytest.mark.parametrize("notice, licence", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution (CC BY) 4.0 International License.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+     "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution Share Alike 3.0 Unported License.",
+     "CC-BY-SA-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+     "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+     "CC-BY-ND-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("it under the terms of the GNU Lesser General Public License as published by the Free Software "
+     "Foundation, either version 3 of the License, or (at your option) any later version.", "LGPL-3.0"),
+    ("Released under the BSD License.", "BSD"), ("Released under the Foo License.", None),
+    ("This work is licensed under the GNU General Public License, version 9.", None)])
+def test_one_word_tells_licences_apart(spark, notice, licence):
+    rows = spark.createDataFrame([(1, f"See below. {notice} Thanks.")], "doc_id long, text string")
+    got = [(r.licence, r.start, r.end) for r in licences.scan_licences(rows).collect()]
+    assert [g[0] for g in got] == ([licence] if licence else [])
+    assert all((start, end) == (11, 11 + len(notice)) for _, start, end in got)
+
+
 def plain_spans(text):
     """The patterns as single regular expressions with their checks."""
     number = lambda m: re.sub("[^0-9]", "", m[0])
