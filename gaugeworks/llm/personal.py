@@ -72,6 +72,10 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], PATTERN_KINDS.index(s[2])))
 
 
+# Words before "at" and a site's name that are no one's mailbox.
+PLACED = ("available", "found", "us", "me", "it", "look", "online", "live", "hosted", "site", "page", "more",
+          "is", "are", "was", "were", "and", "or", "details", "published", "read", "shop", "here", "information")
+NO_MAILBOX = re.compile(rf"\W*(?:{'|'.join(PLACED)})\s+(?:at|@)\s", re.I)
 # What the field knows about a whole span. Each test takes the span's text.
 SPAN_TESTS = [
     lambda s: "@" in s or "(at)" in s.lower() or "[at]" in s.lower() or " at " in s.lower(),
@@ -89,6 +93,7 @@ SPAN_TESTS = [
     lambda s: 7 <= len(digits_of(s)) <= 11,
     lambda s: 0 < len(digits_of(s)) < 7,
     lambda s: s.isalpha(),
+    lambda s: bool(NO_MAILBOX.match(s)),
 ]
 # Words just before a span that speak for a kind, one feature each.
 CUES = [r"token|key|secret|password|passwd|api", r"phone|tel|call|fax|mobile", r"card|visa|credit",
@@ -106,8 +111,13 @@ def span_features(words: list[str], a: int, b: int) -> list[int]:
 
 
 CANDIDATE = re.compile(r"[0-9@]|^[(\[]?(?:at|dot)[)\]]?$", re.I)
-HINT = re.compile(r"[0-9]|[(\[]at[)\]]|\bdot\b", re.I)  # texts and words without one are left
-HINTED = re.compile(r"[0-9]|[(\[]at[)\]]|^dot$", re.I)
+# Texts and words without a hint are left: digits, "at" and "dot" in brackets, "dot", an @ outside an
+# address, "at" before a dotted name, and keys or passwords that are assigned.
+MARKS = (r"[0-9]|[(\[](?:at|dot)[)\]]|(?<![\w.%+-])@|@(?![\w-])|"
+         r"(?:token|key|secret|password|passwd)\w*[=:]\S{8}")
+HINT = re.compile(rf"{MARKS}|\bdot\b|\bat\s+[\w-]+\.\w", re.I)
+HINTED = re.compile(rf"{MARKS}|^dot$", re.I)
+DOTTED = re.compile(r"[\w-]+(?:\.[a-z0-9]|(?<=[A-Z0-9])\.[A-Z])")  # not "home.Then"
 WORD = re.compile(r"\S+")
 
 
@@ -133,7 +143,8 @@ def training_examples(seed: int = 7, count: int = 800
     def entity() -> tuple[str, str]:
         kind = pick(*KINDS)
         if kind == "email":
-            at, dot = pick((" at ", " dot "), (" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "."))
+            at, dot = pick((" at ", " dot "), (" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "."),
+                           (" at ", "."), (" at ", "."), (" @ ", "."), (" @", "."), ("@ ", "."))
             return kind, f"{word()}x{pick('', digits(2))}{at}{word()}{dot}{pick('com', 'org', 'net')}"
         if kind == "ip":
             return kind, pick("[.]", "(.)").join(str(x) for x in rng.integers(0, 256, 4))
@@ -143,13 +154,18 @@ def training_examples(seed: int = 7, count: int = 800
         if kind == "phone":
             return kind, pick(f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}",
                               f"{digits(3)}.{digits(3)}.{digits(4)}", f"001 {digits(3)} {digits(3)} {digits(4)}")
+        if rng.random() < 0.2:
+            letters = "".join(rng.choice(list("abcdefghiklmnoprstuvwxyz"), rng.integers(8, 24)))
+            return kind, f"{pick('password', 'token', 'api_key', 'secret')}{pick('=', ':')}{letters}"
         return kind, pick('"{}"', "{}").format("".join(rng.choice(list("0123456789abcdef"), 40)))
 
     def harmless() -> str:
         return pick(digits(4), f"{digits(2)}.{digits(2)}.{digits(4)}", f"{digits(1)},{digits(3)}",
                     f"v{digits(1)}.{digits(1)}.{digits(2)}", f"{digits(2)}%", digits(16), digits(9),
                     f"{digits(4)}-{digits(2)}-{digits(2)}", f"{word()} at {word()}", digits(7), "at", "dot",
-                    f"{digits(4)}/{digits(4)}", f"{digits(3)} {digits(3)}", f"{digits(2)}:{digits(2)}")
+                    f"{digits(4)}/{digits(4)}", f"{digits(3)} {digits(3)}", f"{digits(2)}:{digits(2)}",
+                    f"{pick(*PLACED)} {pick('at', '@')} {word()}.{pick('com', 'org', 'net')}",
+                    f"@{word()}", f"{word()} @ {word()}", f"{word()}={word()}")
 
     out = []
     for _ in range(count):
@@ -160,12 +176,12 @@ def training_examples(seed: int = 7, count: int = 800
                 words += harmless().split()
                 continue
             kind, text = entity()
-            if rng.random() < 0.4 or kind == "secret":
+            if rng.random() < 0.4 or (kind == "secret" and not re.search("[=:]", text)):
                 words += {"email": ["mail"], "ip": ["host"], "card": ["card"], "phone": ["phone"],
                           "secret": pick(["token", "="], ["api_key:"], ["password", "="])}[kind]
             truth.append((len(words), len(words) + len(text.split()), LABELS.index(kind)))
             words += (text + pick("", "", ".", ",")).split()
-        words += [word()]
+        words += [word()] if rng.random() < 0.5 else []
         inside = {i for a, b, _ in truth for i in range(a, b)}
         truth += [(i, i + 1, OUTSIDE) for i in range(len(words)) if i not in inside]
         out.append((words, sorted(truth)))
@@ -185,7 +201,8 @@ def _stretches(text: str, taken: list[Span]) -> Iterator[list[re.Match]]:
     words = list(WORD.finditer(text))
     near = np.zeros(len(words) + 1, np.int64)
     for i, m in enumerate(words):
-        if HINTED.search(m[0]):
+        named = m[0].lower() == "at" and i + 1 < len(words) and DOTTED.match(words[i + 1][0])
+        if named or HINTED.search(m[0]):
             near[max(0, i - AROUND)] += 1
             near[min(len(words), i + AROUND + 1)] -= 1
     blocked = iter([*taken, (len(text) + 1, len(text) + 2, "")])

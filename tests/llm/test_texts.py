@@ -155,6 +155,20 @@ def test_field_finds_held_out_forms():
     assert hits > 150 and wrong + missed < 0.05 * hits
 
 
+# Made up for the test: nobody's address or password.
+@pytest.mark.parametrize("text, found", [
+    ("Please write to jane at example.com about the garden.", ["jane at example.com"]),
+    ("You may ask jane at example.org.", ["jane at example.org"]),
+    ("Please write to jane @ example.com about the garden.", ["jane @ example.com"]),
+    ("Please write to jane @example.com about the garden.", ["jane @example.com"]),
+    ("Then log on with password=correcthorse and wait.", ["password=correcthorse"]),
+    ("The whole list is available at example.com for members.", []),
+    ("We met at noon and looked at the river.", [])])
+def test_forms_without_digits_reach_the_field(text, found):
+    spans = personal.field_spans(text, personal.pattern_spans(text), personal.trained_field())
+    assert [text[a:b] for a, b, _ in spans] == found
+
+
 def test_masks_replace_personal_data(spark):
     # Made up for the test: nobody's address, number or key.
     rows = [(1, "Mail é jo@x.example.com or +1 (555) 555-0100.", 5), (2, "Nothing here.", 13), (3, None, None)]
