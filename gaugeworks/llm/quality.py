@@ -19,12 +19,16 @@ from gaugeworks.llm.words import WHITE, split_words, window_hashes
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-# Phrases of page furniture; a line of at most BOILERPLATE_WORDS words that has one fails.
+# Phrases of page furniture; a line of at most ``boilerplate_words`` words that has one fails.
 BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie (?:policy|settings)|"
-    r"accept (?:all )?cookies|enable javascript|javascript is disabled|click here|read more|"
-    r"sign up|sign in|log ?in to|subscribe to our|share (?:this|on)|back to top|skip to content|"
-    r"lorem ipsum|powered by|page not found", re.IGNORECASE)
+    r"all rights reserved|cookie (?:policy|settings)|accept (?:all )?cookies|enable javascript|"
+    r"javascript is disabled|click here|subscribe to our|skip to content|lorem ipsum|page not found",
+    re.IGNORECASE)
+# Phrases of page furniture that prose has too: 'The ferry is powered by two electric motors.'
+AMBIGUOUS = re.compile(
+    r"\b(?:terms of (?:use|service)|privacy policy|read more|sign up|sign in|log ?in to|"
+    r"share (?:this|on)|back to top|powered by)\b", re.IGNORECASE)
+FULL_SENTENCE = re.compile(r"(?<![.…])[.!?。！？][\"'”’»)\]]*$")  # "..." ends a teaser
 SENTENCE_END = tuple(".!?…:;\"'”’»)。！？")
 SEPARATORS = {"|", "»", "›", "·", "•", ">", "/", "::", "-", "–"}
 
@@ -40,6 +44,7 @@ class LineRules:
     shout_words: int = 6
     stutter_share: float = 0.5  # of its words like the one before: generated filler
     boilerplate_words: int = 30
+    phrase_share: float = 0.3  # of a sentence's words in ambiguous phrases: page furniture
     lost_share: float = 0.5  # of a document's word characters
 
     def passes(self, line: str) -> bool:
@@ -59,7 +64,12 @@ class LineRules:
             loud = sum(w.endswith(("!!", "??")) or (len(w) > 2 and w.isupper()) for w in words)
             if loud > self.shout_share * n:
                 return False
-        return n > self.boilerplate_words or not BOILERPLATE.search(line)
+        if n > self.boilerplate_words:
+            return True
+        if BOILERPLATE.search(line):
+            return False
+        phrases = sum(len(p.split()) for p in AMBIGUOUS.findall(line))
+        return not phrases or (phrases <= self.phrase_share * n and bool(FULL_SENTENCE.search(line)))
 
 
 MEASURES = {"n_words": T.LongType(), "word_chars": T.LongType(), "n_symbols": T.LongType(),

@@ -73,7 +73,13 @@ def test_quality_counts_and_verdicts(docs, nothing, texts):
     ("The committee met on Tuesday and agreed on a plan.", True), ("Of.", True),
     ("Home | About | News | Contact | Imprint", False), ("Menu", False),
     ("BUY!! NOW!! THE!! BEST!! OFFER!! EVER!! MADE!!", False),
-    ("w### x*** y%%% z$$$", False), ("Please accept all cookies to go on.", False)])
+    ("w### x*** y%%% z$$$", False), ("Please accept all cookies to go on.", False),
+    ("The ferry is powered by two electric motors and crosses the sound every hour.", True),
+    ("Members of the club can sign in at the desk before the meeting starts.", True),
+    ("They design in wood and spread more colour than others", True),
+    ("Powered by WordPress.", False), ("Sign in to leave a comment.", False),
+    ("Read more about the history of the town and its people...", False),
+    ("Home page of the town, share on your favourite network", False)])
 def test_line_rules(line, good):
     assert quality.LineRules().passes(line) is good
 
