@@ -2,9 +2,10 @@
 classes and the words' shares of their class give a text's probability.
 
 Words are counted exactly at any size of the vocabulary. For clustering each word belongs to a
-unit: a frequent word is one by itself, the others share one with the words that end alike. So
-unseen words have a class too, and the number of units has a bound that doesn't depend on the
-input.
+unit: a word seen MIN_COUNT times is one by itself, at any size of the input, and moves by its own
+neighbours. Rarer words share a unit with those that end alike, so unseen words have a class too.
+Words and their neighbours stay in Spark tables; one byte for each unit, its class, is sent to the
+tasks in each round.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from gaugeworks.llm.words import split_words
 
 CLASSES = 64
 ROUNDS = 8
-FREQUENT_SHARE = 20_000  # a word with over 1/20,000 of all tokens is a unit by itself
+MIN_COUNT = 10  # a word seen as often in training texts is a unit by itself
 ENDINGS = 4096  # units of the other words, by a hash of their last ENDING_BYTES bytes
 ENDING_BYTES = 3
 CLASS_WEIGHT = 0.95  # of the class model; the rest is the words' plain share
+PART_TOKENS = 1_000_000  # training tokens for each part of the neighbour counts
 BLOCK_BYTES = 12_000_000  # of text, whose distinct words are counted and looked up together
 BATCH_BYTES = 4_000_000  # of token blocks that a Python worker gets at once, one block at least
 END = 0xE0D0E0D0E0D0E0D  # stands for the end of a text among the hashes of words
@@ -89,56 +91,103 @@ def _vocabulary(blocks: DataFrame) -> DataFrame:
 
 @dataclass
 class Units:
-    """Frequent words in the order of their hashes, then the endings. ``sizes`` are the units'
-    tokens and ``kinds`` their distinct words in training texts."""
+    """Units 0 to ``words`` - 1 are single words, the endings follow. ``sizes`` are the endings'
+    tokens and ``kinds`` their distinct words in training texts; ``top`` are the largest units."""
 
-    frequent: np.ndarray
+    words: int
     sizes: np.ndarray
     kinds: np.ndarray
+    top: np.ndarray
 
-    def of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """The unit of each word."""
-        if len(self.frequent) == 0:
-            return endings.astype(np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == hashes, at, len(self.frequent) + endings)
+    @property
+    def total(self) -> int:
+        return self.words + ENDINGS
 
 
-def find_units(counts: DataFrame, tokens: int) -> Units:
-    """Units from ``counts`` (word, ending, count): at most FREQUENT_SHARE and ENDINGS rows come
-    to the driver."""
-    often = F.col("count") * FREQUENT_SHARE > tokens
-    top = counts.where(often | (F.col("word") == END)).select("word", "count").toPandas().sort_values("word")
-    rest = counts.where(~often & (F.col("word") != END) & (F.col("count") > 0)).groupBy("ending").agg(
+def _numbered(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``single``, whether a word is a unit by itself, and the ``task`` and the
+    ``place`` among its single words."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, done = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            single = (batch.column(2).to_numpy() >= MIN_COUNT) | (batch.column(0).to_numpy() == END)
+            place = done + np.cumsum(single) - 1
+            done += int(single.sum())
+            yield pa.record_batch([*batch.columns, pa.array(single), np.full(len(batch), task, np.int32), place],
+                                  names=["word", "ending", "count", "single", "task", "place"])
+
+    return counts.select("word", "ending", "count").mapInArrow(
+        number, "word long, ending int, count long, single boolean, task int, place long")
+
+
+def find_units(counts: DataFrame) -> tuple[Units, DataFrame]:
+    """The units, and ``word``, ``count`` and ``unit`` of every word. A row for each ending and each
+    task that numbered words comes to the driver, no words but the largest units."""
+    tasks = counts.where("single").groupBy("task").count().toPandas().sort_values("task")
+    words = int(tasks["count"].sum())
+    first = counts.sparkSession.createDataFrame(
+        [(int(t), int(n)) for t, n in zip(tasks["task"], tasks["count"].cumsum() - tasks["count"])],
+        "task int, first long")
+    units = counts.join(F.broadcast(first), "task", "left").select("word", "count", F.when(
+        F.col("single"), F.col("first") + F.col("place")).otherwise(words + F.col("ending")).alias("unit"), "single")
+    rest = counts.where(~F.col("single") & (F.col("count") > 0)).groupBy("ending").agg(
         F.sum("count").alias("size"), F.count(F.lit(1)).alias("kinds")).toPandas()
     sizes, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
     sizes[rest["ending"]], kinds[rest["ending"]] = rest["size"], rest["kinds"]
-    return Units(top["word"].to_numpy(np.int64), np.append(top["count"].to_numpy(float), sizes),
-                 np.append(np.ones(len(top)), kinds))
+    often = units.where("single").orderBy(F.desc("count"), "word").limit(CLASSES - 1).toPandas()
+    both = np.append(often["unit"].to_numpy(np.int64), words + np.arange(ENDINGS))
+    order = np.argsort(-np.append(often["count"].to_numpy(float), sizes), kind="stable")
+    return Units(words, sizes, kinds, both[order[:CLASSES - 1]]), units.drop("single")
+
+
+def _by_code(totals: pa.Scalar, field: int) -> np.ndarray:
+    """A field of a block's (code, count, unit), in the order of the codes."""
+    out = np.zeros(len(totals.values), np.int64)
+    out[totals.values.field(0).to_numpy()] = totals.values.field(field).to_numpy()
+    return out
 
 
-def neighbour_lists(blocks: DataFrame, units: Units) -> DataFrame:
-    """Per unit: ``near``, the units after it and, moved up by the number of units, those before
-    it, with their counts in training texts."""
-    total = len(units.sizes)
+def neighbour_counts(blocks: DataFrame, units: Units, tokens: int) -> DataFrame:
+    """Units, their neighbours and how often these meet in training texts, packed in parts.
+
+    Neighbours before a unit are moved up by the number of units. All pairs of a unit lie in one
+    part, but those of the largest units are dealt out by the neighbour.
+    """
+    total, parts = units.total, 1 + tokens // PART_TOKENS
+    names = ["part", "units", "others", "counts"]
+    packed = "part long, units binary, others binary, counts binary"
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for held, sizes, codes, hashes, endings in zip(*batch.columns):
-                unit = units.of(_array(hashes, np.int64), _array(endings, np.int32))[_array(codes, np.int32)]
+            for held, sizes, codes, totals in zip(*batch.columns):
+                unit = _by_code(totals, 2)[_array(codes, np.int32)]
                 # The end of the text before stands in front of a text's first token.
                 before = np.append(unit[-1:], unit[:-1])
                 use = np.repeat(~np.array(held.as_py(), bool), _array(sizes, np.int32))
                 pair, count = np.unique(before[use] * total + unit[use], return_counts=True)
-                yield pa.record_batch([pair, count], names=["pair", "count"])
-
-    seen = blocks.select("held_out", "sizes", "codes", "hashes", "endings").mapInArrow(
-        pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    first, second = F.floor(F.col("pair") / total), F.col("pair") % total
-    sides = F.array(F.struct(first.alias("unit"), second.alias("other")),
-                    F.struct(second.alias("unit"), (first + total).alias("other")))
-    return seen.select(F.explode(sides).alias("side"), "count").groupBy("side.unit").agg(
-        F.collect_list(F.struct("side.other", "count")).alias("near"))
+                one, other = np.append(pair // total, pair % total), np.append(pair % total, pair // total + total)
+                part = np.where(np.isin(one, units.top), other, one) % parts
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(parts + 1))
+                yield pa.record_batch(
+                    [np.arange(parts), *(binary_array(x[order], ends) for x in (
+                        one.astype(np.uint32), other.astype(np.uint32), np.append(count, count).astype(np.uint32)))],
+                    names=names)
+
+    def merge(table: pa.Table) -> pa.Table:
+        one, other, count = (np.concatenate([_array(x, np.uint32) for x in table[c]]) for c in names[1:])
+        key = one.astype(np.uint64) << np.uint64(32) | other
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        count = np.add.reduceat(count[order].astype(np.int64), first) if len(key) else count
+        key = key[first]
+        pack = lambda x, kind: pa.array([x.astype(kind).tobytes()], pa.binary())
+        return pa.table([table["part"].slice(0, 1), pack(key >> np.uint64(32), np.uint32),
+                         pack(key & np.uint64(2**32 - 1), np.uint32), pack(count, np.int64)], names=names)
+
+    return blocks.select("held_out", "sizes", "codes", "totals").mapInArrow(pairs, packed).groupBy(
+        "part").applyInArrow(merge, packed)
 
 
 @dataclass
@@ -153,70 +202,85 @@ class ClassModel:
         return (self.steps + 0.5) / (self.steps.sum(axis=1, keepdims=True) + 0.5 * CLASSES)
 
     def sizes(self) -> np.ndarray:
-        return np.bincount(self.classes, self.units.sizes + 0.5, minlength=CLASSES)
+        return self.steps.sum(axis=0) + 0.5 * np.bincount(self.classes, minlength=CLASSES)
 
+    def best(self, near: np.ndarray) -> np.ndarray:
+        """The best class of units with ``near`` (unit, after or before, class) neighbours."""
+        share, after, before = np.log(self.step_share()), near[:, 0], near[:, 1]
+        gain = after @ share.T + before @ share - before.sum(axis=1)[:, None] * np.log(self.sizes() + 1)
+        return gain.argmax(axis=1).astype(np.uint8)
 
-def exchange_clusters(lists: DataFrame, units: Units, rounds: int = ROUNDS) -> ClassModel:
+
+def exchange_clusters(parts: DataFrame, units: Units, rounds: int = ROUNDS) -> ClassModel:
     """Move units to the class under which their neighbours are most likely, round by round.
 
-    Each round moves every other unit, all at once, against the class counts of the round
-    before. Only the units' classes, whose number has a bound, pass through the driver.
+    Each round moves every other unit, then the rest; before each move the steps between classes
+    are counted anew.
     """
-    total = len(units.sizes)
-    order = np.argsort(-units.sizes, kind="stable")
+    total, top = units.total, np.sort(units.top)
     # The most frequent units begin in a class of their own, all others share the last one.
-    classes = np.full(total, CLASSES - 1)
-    classes[order[:CLASSES - 1]] = np.arange(min(total, CLASSES - 1))
-    model = ClassModel(units, classes, np.ones((CLASSES, CLASSES)))
+    classes = np.full(total, CLASSES - 1, np.uint8)
+    classes[units.top] = np.arange(len(units.top))
 
-    def step(turn: int, model: ClassModel):
+    def step(turn: int | None, model: ClassModel):
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            share = np.log(model.step_share())
-            sizes = np.log(model.sizes() + 1)
-            steps_seen = np.zeros((CLASSES, CLASSES))
-            moved, to = [], []
+            steps_seen, near_top = np.zeros(CLASSES**2), np.zeros((len(top), 2, CLASSES))
+            moved, to = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint8)]
             for batch in batches:
-                near = batch.column(1)
-                other = near.flatten().field(0).to_numpy(zero_copy_only=False)
-                count = near.flatten().field(1).to_numpy(zero_copy_only=False).astype(float)
-                ends = np.append(0, np.cumsum(pc.list_value_length(near).to_numpy(zero_copy_only=False)))
-                for i, unit in enumerate(batch.column(0).to_pylist()):
-                    o, n = other[ends[i]:ends[i + 1]], count[ends[i]:ends[i + 1]]
-                    after = o < total
-                    right = np.bincount(model.classes[o[after]], n[after], CLASSES)
-                    left = np.bincount(model.classes[o[~after] - total], n[~after], CLASSES)
-                    steps_seen[model.classes[unit]] += right
-                    if turn and unit % 2 == turn % 2:
-                        gain = share @ right + left @ share - left.sum() * sizes
-                        moved.append(unit)
-                        to.append(int(np.argmax(gain)))
-            # The last row holds this task's part of the steps between classes.
-            yield pa.record_batch([pa.array([*moved, -1], pa.int64()), pa.array([*to, -1], pa.int64()),
-                                   pa.array([None] * len(moved) + [steps_seen.tobytes()], pa.binary())],
-                                  names=["unit", "class", "steps"])
+                for one, other, count in zip(*batch.columns):
+                    one, other, count = _array(one, np.uint32), _array(other, np.uint32), _array(count, np.int64)
+                    if len(one) == 0:
+                        continue
+                    before = other >= total
+                    group = model.classes[np.where(before, other - total, other)].astype(np.int64)
+                    steps_seen += np.bincount((model.classes[one].astype(np.int64) * CLASSES + group)[~before],
+                                              count[~before], CLASSES**2)
+                    if turn is None:
+                        continue
+                    new = np.append(True, one[1:] != one[:-1])
+                    unit = one[new]
+                    near = np.bincount(((np.cumsum(new) - 1) * 2 + before) * CLASSES + group, count,
+                                       len(unit) * 2 * CLASSES).reshape(-1, 2, CLASSES)
+                    large = np.isin(unit, top)
+                    near_top[np.searchsorted(top, unit[large])] += near[large]
+                    turns = ~large & (unit % 2 == turn % 2)
+                    moved.append(unit[turns])
+                    to.append(model.best(near[turns]))
+            yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in (
+                np.concatenate(moved), np.concatenate(to), steps_seen, near_top)],
+                names=["units", "classes", "steps", "top"])
         return move
 
-    for turn in range(2 * rounds + 1):
-        rows = lists.mapInArrow(step(turn, model), "unit long, class long, steps binary").toArrow()
-        parts = [np.frombuffer(x, float) for x in rows["steps"].drop_null().to_pylist()]
-        if turn == 0 or turn == 2 * rounds:
-            model = ClassModel(units, model.classes, sum(parts, np.zeros(CLASSES**2)).reshape(CLASSES, -1))
-            continue
-        unit, to = rows["unit"].to_numpy(), rows["class"].to_numpy()
-        new = model.classes.copy()
-        new[unit[unit >= 0]] = to[unit >= 0]
-        model = ClassModel(units, new, sum(parts, np.zeros(CLASSES**2)).reshape(CLASSES, -1))
+    def run(turn: int | None, model: ClassModel) -> pa.Table:
+        return parts.select("units", "others", "counts").mapInArrow(
+            step(turn, model), "units binary, classes binary, steps binary, top binary").toArrow()
+
+    def counted(classes: np.ndarray) -> ClassModel:
+        seen = run(None, ClassModel(units, classes, np.ones((CLASSES, CLASSES))))["steps"]
+        return ClassModel(units, classes, sum(
+            (_array(x, float) for x in seen), np.zeros(CLASSES**2)).reshape(CLASSES, -1))
+
+    model = counted(classes)
+    for turn in range(2 * rounds):
+        rows, new = run(turn, model), model.classes.copy()
+        for unit, to in zip(rows["units"], rows["classes"]):
+            new[_array(unit, np.uint32)] = _array(to, np.uint8)
+        near = sum((_array(x, float) for x in rows["top"]), np.zeros(len(top) * 2 * CLASSES))
+        turns = top % 2 == turn % 2
+        new[top[turns]] = model.best(near.reshape(-1, 2, CLASSES)[turns])
+        model = counted(new)
     return model
 
 
-def _score_block(model: ClassModel, codes: np.ndarray, hashes: np.ndarray, endings: np.ndarray,
-                 counts: np.ndarray, tokens: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+def _score_block(model: ClassModel, codes: np.ndarray, unit: np.ndarray, counts: np.ndarray,
+                 tokens: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
     """log10 of each token's plain share and of its probability under the model."""
     plain = (counts + 0.5) / (tokens + 0.5 * (kinds + 1))
-    unit = model.units.of(hashes, endings)
-    size, alone = model.units.sizes[unit], unit < len(model.units.frequent)
+    units, alone = model.units, unit < model.units.words
+    ending = np.where(alone, 0, unit - units.words)
+    size = np.where(alone, counts, units.sizes[ending])
     # A word's share of its class: its unit's share, times its own share of the unit.
-    own = np.where(alone, 1, (counts + 0.5) / (size + 0.5 * (model.units.kinds[unit] + 1)))
+    own = np.where(alone, 1, (counts + 0.5) / (size + 0.5 * (units.kinds[ending] + 1)))
     emitted = own * (size + 0.5) / model.sizes()[model.classes[unit]]
     group = model.classes[unit][codes]
     before = np.append(group[-1:], group[:-1])
@@ -237,34 +301,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))),
         "token-blocks")
     vocabulary = _vocabulary(blocks)
-    counts = stored(vocabulary.groupBy("word").agg(
-        F.first("ending").alias("ending"), F.sum("count").alias("count")), "word-counts")
+    counts = stored(_numbered(vocabulary.groupBy("word").agg(
+        F.first("ending").alias("ending"), F.sum("count").alias("count"))), "word-counts")
     tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)),
                                F.count_if(F.col("count") > 0)).first()
-    units = find_units(counts, tokens)
-    model = exchange_clusters(stored(neighbour_lists(blocks, units), "neighbours"), units)
-    # Each block gets the total counts of its distinct tokens, in the order of their codes.
-    answers = vocabulary.select("block", "code", "word").join(
-        counts.select("word", "count"), "word").groupBy("block").agg(
-        F.collect_list(F.struct("code", "count")).alias("totals"))
+    units, words = find_units(counts)
+    # Each block gets the total counts and units of its distinct tokens.
+    answers = stored(vocabulary.select("block", "code", "word").join(words, "word").groupBy("block").agg(
+        F.collect_list(F.struct("code", "count", "unit")).alias("totals")), "block-words")
+    known = blocks.join(answers, "block")
+    with batch_bytes(docs.sparkSession, BATCH_BYTES):
+        parts = stored(neighbour_counts(known, units, tokens), "neighbours")
+        model = exchange_clusters(parts, units)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, held, sizes, codes, hashes, endings, totals in zip(*batch.columns):
+            for ids, held, sizes, codes, totals in zip(*batch.columns):
                 codes, sizes = _array(codes, np.int32), _array(sizes, np.int32)
-                known = np.zeros(len(totals.values), np.int64)
-                known[totals.values.field(0).to_numpy()] = totals.values.field(1).to_numpy()
-                plain, found = _score_block(model, codes, _array(hashes, np.int64),
-                                            _array(endings, np.int32), known, tokens, kinds)
+                seen = _by_code(totals, 1)
+                plain, found = _score_block(model, codes, _by_code(totals, 2), seen, tokens, kinds)
                 at = np.cumsum(sizes) - sizes
                 yield pa.record_batch(
                     [ids.values, held.values, sizes.astype(np.int64),
-                     np.add.reduceat((known > 0)[codes].astype(np.int64), at),
+                     np.add.reduceat((seen > 0)[codes].astype(np.int64), at),
                      np.full(len(sizes), tokens), np.add.reduceat(plain, at), np.add.reduceat(found, at)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = blocks.join(answers, "block").select(
-        "doc_ids", "held_out", "sizes", "codes", "hashes", "endings", "totals").mapInArrow(
+    scored = known.select("doc_ids", "held_out", "sizes", "codes", "totals").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
     with batch_bytes(docs.sparkSession, BATCH_BYTES):

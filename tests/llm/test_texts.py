@@ -201,6 +201,19 @@ def test_scores_count_exactly_and_beat_single_words(spark):
     assert classlm.score_texts(empty).count() == 0
 
 
+def test_rare_words_are_clustered_by_their_own_neighbours(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(8))
+    tongues = [([word() for _ in range(10)], [word() for _ in range(2500)]) for _ in range(4)]
+    rows = []
+    for i in range(1500):  # each of the 10,000 rare words has about 1/24,000 of all tokens
+        often, rare = tongues[i % 4]
+        rows.append((i, " ".join(rng.choice(x) for _ in range(100) for x in (often, rare)), i % 5 == 1))
+    got = classlm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    held = got.where("held_out").collect()
+    assert sum(r.score - r.base_score for r in held) > 0.75 * sum(r.n_tokens for r in held)
+
+
 def test_personal_data_counts_every_kind(spark):
     rows = personal.personal_data(spark, data_dir("odd")).collect()
     listed = collections.Counter(s.split(":")[0] for r in rows for s in r.spans.split(",") if s)
