@@ -55,6 +55,45 @@ def throttle(fires: DataFrame, gap_s: int = 1800) -> DataFrame:
         "fire_id", "rule", "host", "ts", "value")
 
 
+def count_alerts(fires: DataFrame, rule: str, key: str, gap_ms: int = 1_800_000,
+                 piece_ms: int = 86_400_000) -> DataFrame:
+    """(rule, alerts): how many fires are left per rule if each alert silences it for ``gap_ms``.
+
+    Counted in pieces of time that can be combined. When a piece begins, the rule is silent for
+    less than ``gap_ms`` more, so its first alert there is one of the few fires until then, or the
+    next one. A piece lists for each of these how many alerts follow and when the last of them
+    is. Going through a rule's pieces then needs that list alone, not its fires.
+    """
+    def sum_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        keys = np.sort(pdf["key"].to_numpy(np.int64))
+        after = np.searchsorted(keys, keys + gap_ms)
+        count, last = np.ones(len(keys), np.int64), keys.copy()
+        for i in range(len(keys) - 1, -1, -1):
+            if after[i] < len(keys):
+                count[i], last[i] = count[after[i]] + 1, last[after[i]]
+        begin = int(pdf["piece"].iloc[0]) * piece_ms
+        first = slice(0, int(np.searchsorted(keys, begin + gap_ms)) + 1)
+        return pd.DataFrame({"rule": pdf["rule"].iloc[0], "piece": pdf["piece"].iloc[0],
+                             "first": [keys[first]], "count": [count[first]], "last": [last[first]]})
+
+    def go_through(pdf: pd.DataFrame) -> pd.DataFrame:
+        free, alerts = None, 0
+        for row in pdf.sort_values("piece").itertuples():
+            at = 0 if free is None else int(np.searchsorted(row.first, free))
+            if at < len(row.first):
+                alerts += int(row.count[at])
+                free = int(row.last[at]) + gap_ms
+        return pd.DataFrame({"rule": pdf["rule"].iloc[:1], "alerts": [alerts]})
+
+    kind = fires.schema[rule].dataType.simpleString()
+    instants = fires.where(F.col(rule).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(rule).alias("rule"), F.col(key).cast("long").alias("key"),
+        F.floor(F.col(key) / piece_ms).alias("piece")).distinct()
+    pieces = instants.groupBy("rule", "piece").applyInPandas(
+        sum_up, f"rule {kind}, piece long, first array<long>, count array<long>, last array<long>")
+    return pieces.groupBy("rule").applyInPandas(go_through, f"rule {kind}, alerts long").withColumnRenamed("rule", rule)
+
+
 def top_hosts(per_host: DataFrame, by: str, value: str, n: int = 10) -> DataFrame:
     """Per ``by`` group: the host with the highest value (ties: smallest name), that value,
     the number of hosts and the first ``n`` hosts in rank order.
