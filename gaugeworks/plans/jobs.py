@@ -17,7 +17,7 @@ from gaugeworks.plans.wide import FRAME_COLUMNS, frame
 from gaugeworks.session import ensure_checkpoint_dir
 from gaugeworks.sources.catalog import UnknownModel, check_columns, find_model, record_model
 from gaugeworks.sources.sinks import append_run, table_dir
-from gaugeworks.streaming.buckets import stream_buckets
+from gaugeworks.streaming.hours import hourly_writer, row_buckets
 from gaugeworks.streaming.runner import read_output, run_available, stream_table
 
 DETECT_METHODS = ("isolation_forest", "kmeans")
@@ -107,32 +107,28 @@ def train_classifier_job(spark: SparkSession, root: str, name: str = "system") -
     return spark.read.parquet(f"{base}/importances")
 
 
-def _host_minute_rows(buckets: DataFrame) -> DataFrame:
-    """Closed one-minute buckets of a micro-batch laid out as host-minute rows. All
-    fields of a minute close together, so a complete row never spans two batches."""
-    wide = (buckets.groupBy("host", F.col("key").alias("minute"))
+def host_minutes(rows: DataFrame) -> DataFrame:
+    """Complete host-minute rows, with their ``hour``, of the rows that a stream keeps."""
+    wide = (row_buckets(rows, 60_000).groupBy("host", F.col("key").alias("minute"), "hour")
             .pivot("field", list(HOST_MINUTE_FEATURES)).agg(F.first("avg_value")))
-    complete = F.lit(True)
-    for c in HOST_MINUTE_FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    return wide.where(complete).select(*IDS, *FEATURES)
+    return wide.dropna(subset=FEATURES).select(*IDS, "hour", *FEATURES)
 
 
 def stream_model_detection(spark: SparkSession, root: str, name: str = "host_minute",
-                           out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Apply the saved host-minute classifier to each micro-batch of closed host-minute
-    rows and append the rows it predicts as anomalous (class > 0)."""
+                           out: str | None = None, checkpoint: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the saved host-minute classifier to the host-minute rows that each micro-batch completes
+    or changes, and keep those it predicts as anomalous (class > 0) in the stream's anomaly table."""
     from gaugeworks.plans.classifiers import saved_forest
     model = saved_forest(spark, root, name)
     out = out or table_dir(spark, "stream_model_detection", root)
     checkpoint = checkpoint or table_dir(spark, "stream_model_detection_checkpoint", root)
 
-    def detect(batch: DataFrame) -> dict[str, DataFrame]:
-        rows = _host_minute_rows(batch)
-        pred = model.transform(cl.assemble(rows, FEATURES))
+    def detect(rows: DataFrame) -> dict[str, DataFrame]:
+        pred = model.transform(cl.assemble(host_minutes(rows), FEATURES))
         return {"anomalies": pred.where(F.col("prediction") > 0).select(
-            *IDS, F.col("prediction").cast("int").alias("anomaly_type"))}
+            *IDS, F.col("prediction").cast("int").alias("anomaly_type"), "hour")}
 
-    stream = stream_buckets(stream_table(spark, root, "metric_docs"), "1 minute")
-    run_available(stream, out, checkpoint, detect)
+    run_available(stream_table(spark, root, "metric_docs", files_per_trigger), checkpoint,
+                  hourly_writer(out, detect, restrict=True))
     return read_output(spark, out, "anomalies", "host string, minute long, anomaly_type int")

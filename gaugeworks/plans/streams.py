@@ -1,10 +1,9 @@
 """Streaming jobs and the reports built on the streaming anomaly table.
 
-A job runs its stream over everything the source holds (``availableNow``),
-appending each closed bucket through an idempotent micro-batch sink and
-resuming from its checkpoint on the next run. Buckets still open when a finite
-input ends are closed by the batch twin over the same rows, so the job's
-result is the whole-stream result.
+A job runs its stream over everything the source holds (``availableNow``) and resumes
+from its checkpoint on the next run. Output tables are kept by hour and hold each bucket
+once, from all rows that arrived for it, in whatever order (``streaming.hours``). A job
+returns its table.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from gaugeworks.functions.timecols import key_text, utc_day
 from gaugeworks.operators.points import crossings
 from gaugeworks.sources.sinks import table_dir
 from gaugeworks.sources.tables import metric_docs, read_table, unique_docs
-from gaugeworks.streaming.buckets import BUCKET_SCHEMA, batch_buckets, on_time, stream_buckets
-from gaugeworks.streaming.runner import read_output, run_available, stream_table
+from gaugeworks.streaming.buckets import BUCKET_SCHEMA, batch_buckets
+from gaugeworks.streaming.hours import hourly_writer, row_buckets
+from gaugeworks.streaming.runner import batch_writer, read_output, run_available, stream_table
 from gaugeworks.streaming.throttle import stream_throttle
 from gaugeworks.operators.alerts import FIRE_SCHEMA
 from gaugeworks.operators.families import SYSTEM
@@ -27,33 +27,26 @@ POINT_SCHEMA = ("host string, key long, field string, rule_id long, avg double,
 TEN_SECONDS, MINUTE = 10_000, 60_000
 
 
-def _anomalies(buckets: DataFrame, rules: DataFrame) -> DataFrame:
+def _anomalies(buckets: DataFrame, rules: DataFrame, *also: str) -> DataFrame:
     hits = crossings(buckets, rules, value="avg_value", name="field")
     return hits.select("host", "key", "field", "rule_id", F.col("avg_value").alias("avg"),
-                       "threshold", "threshold_type")
-
-
-def _open_tail(closed: DataFrame, docs: DataFrame, width_ms: int, restrict: bool) -> DataFrame:
-    """Buckets a finite input left open: the batch twin's buckets the stream never closed."""
-    twin = batch_buckets(on_time(docs), width_ms, SYSTEM, restrict)
-    tail = twin.join(closed.select("host", "field", "key"), ["host", "field", "key"], "left_anti")
-    return tail.select(*closed.columns)
+                       "threshold", "threshold_type", *also)
 
 
 def stream_point_detection(spark: SparkSession, root: str, out: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
+                           checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the documents, average system fields per host in 10-second buckets and
-    append the threshold crossings of each closed bucket to the anomaly table."""
+    keep the threshold crossings of each bucket in the stream's anomaly table."""
     out = out or table_dir(spark, "stream_points", root)
     checkpoint = checkpoint or table_dir(spark, "stream_points_checkpoint", root)
     rules = read_table(spark, root, "threshold_rules")
-    stream = stream_buckets(stream_table(spark, root, "metric_docs"), "10 seconds", SYSTEM, True)
-    run_available(stream, out, checkpoint,
-                  lambda b: {"buckets": b, "anomalies": _anomalies(b, rules)})
-    closed = read_output(spark, out, "buckets", BUCKET_SCHEMA)
-    streamed = read_output(spark, out, "anomalies", POINT_SCHEMA)
-    tail = _open_tail(closed, metric_docs(spark, root), TEN_SECONDS, True)
-    return streamed.unionByName(_anomalies(tail, rules))
+
+    def tables(rows: DataFrame) -> dict[str, DataFrame]:
+        return {"anomalies": _anomalies(row_buckets(rows, TEN_SECONDS), rules, "hour")}
+
+    stream = stream_table(spark, root, "metric_docs", files_per_trigger)
+    run_available(stream, checkpoint, hourly_writer(out, tables, restrict=True))
+    return read_output(spark, out, "anomalies", POINT_SCHEMA)
 
 
 def stream_point_detection_job(spark: SparkSession, root: str) -> DataFrame:
@@ -93,14 +86,13 @@ WHERE t.enabled AND t.threshold IS NOT NULL
 
 
 def stream_histogram(spark: SparkSession, root: str, out: str | None = None,
-                     checkpoint: str | None = None) -> DataFrame:
-    """One-minute event-time buckets per host and field, each appended once it closes."""
+                     checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """One-minute event-time buckets per host and field, kept as a table."""
     out = out or table_dir(spark, "stream_histogram", root)
     checkpoint = checkpoint or table_dir(spark, "stream_histogram_checkpoint", root)
-    stream = stream_buckets(stream_table(spark, root, "metric_docs"), "1 minute", SYSTEM, False)
-    run_available(stream, out, checkpoint, lambda b: {"buckets": b})
-    closed = read_output(spark, out, "buckets", BUCKET_SCHEMA)
-    return closed.unionByName(_open_tail(closed, metric_docs(spark, root), MINUTE, False))
+    stream = stream_table(spark, root, "metric_docs", files_per_trigger)
+    run_available(stream, checkpoint, hourly_writer(out, lambda rows: {"buckets": row_buckets(rows, MINUTE)}))
+    return read_output(spark, out, "buckets", BUCKET_SCHEMA)
 
 
 STREAM_HISTOGRAM_SQL = """
@@ -123,7 +115,7 @@ def stream_alert_throttle(spark: SparkSession, root: str, out: str | None = None
     out = out or table_dir(spark, "stream_throttle", root)
     checkpoint = checkpoint or table_dir(spark, "stream_throttle_checkpoint", root)
     stream = stream_throttle(stream_table(spark, root, "watch_fires"))
-    run_available(stream, out, checkpoint, lambda b: {"fires": b})
+    run_available(stream, checkpoint, batch_writer(out, lambda b: {"fires": b}))
     return read_output(spark, out, "fires", FIRE_SCHEMA)
 
 

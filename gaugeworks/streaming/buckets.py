@@ -1,4 +1,4 @@
-"""Event-time bucket aggregation of the metric stream and its batch twin."""
+"""The rows that event-time buckets of system metrics are made of, and the buckets themselves."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.timecols import bucket_key, epoch_ms
 from gaugeworks.operators.families import SYSTEM, Family, label_families
 
-LATENESS = "10 minutes"
 LATE_US = 600 * 1_000_000
 BUCKET_SCHEMA = "host string, field string, key long, avg_value double, docs long"
 
@@ -27,25 +26,10 @@ def field_rows(docs: DataFrame, families: tuple[Family, ...] = SYSTEM,
         "doc_id", "metric", "host", "field", "value", "ts")
 
 
-def stream_buckets(stream: DataFrame, width: str, families: tuple[Family, ...] = SYSTEM,
-                   restrict: bool = False) -> DataFrame:
-    """Streaming (host, field, bucket) averages, each bucket emitted once it closes.
-
-    The watermark trails the largest sample time by the lateness bound; it both
-    expires the de-duplication state of re-delivered rows and closes buckets.
-    """
-    rows = (field_rows(on_time(stream), families, restrict).withWatermark("ts", LATENESS)
-            .dropDuplicatesWithinWatermark(["doc_id", "metric"]))
-    agg = rows.groupBy("host", "field", F.window("ts", width).alias("w")).agg(
-        F.avg("value").alias("avg_value"), F.count(F.lit(1)).alias("docs"))
-    return agg.select("host", "field", F.unix_millis(F.col("w.start")).alias("key"),
-                      "avg_value", "docs")
-
-
 def batch_buckets(docs: DataFrame, width_ms: int, families: tuple[Family, ...] = SYSTEM,
                   restrict: bool = False) -> DataFrame:
-    """The batch twin of :func:`stream_buckets`. It takes late rows too: a caller that wants
-    the stream's rows passes them through :func:`on_time`."""
+    """(host, field, key) averages and row counts. Late rows count too: a caller that wants the
+    rows that streams keep passes them through :func:`on_time`."""
     rows = field_rows(docs, families, restrict).dropDuplicates(["doc_id", "metric"])
     return (rows.withColumn("key", bucket_key(epoch_ms("ts"), width_ms))
             .groupBy("host", "field", "key")

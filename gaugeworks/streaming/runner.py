@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from gaugeworks.sources.tables import SCHEMAS, table_path
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -43,20 +51,19 @@ def batch_writer(out: str, fn: Callable[[DataFrame], dict[str, DataFrame]]):
     return write
 
 
-def run_available(stream: DataFrame, out: str, checkpoint: str,
-                  fn: Callable[[DataFrame], dict[str, DataFrame]], mode: str = "append",
-                  timeout_s: int | None = None) -> None:
+def run_available(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None],
+                  mode: str = "append", timeout_s: int | None = None) -> None:
     """Process everything the source holds now, then stop. A rerun resumes from the
     checkpoint: batches already committed are neither lost nor repeated."""
     q = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(batch_writer(out, fn)).trigger(availableNow=True).start())
+         .foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination(timeout_s)
     if q.exception() is not None:
         raise q.exception()
 
 
 def read_output(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    """All micro-batch outputs of one kind; empty (with the schema) before the first batch."""
+    """One output table of a stream; empty (with the schema) before the first batch."""
     path = f"{out}/{name}"
     if not _is_dir(spark, path):
         return spark.createDataFrame([], schema)

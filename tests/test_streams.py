@@ -1,13 +1,17 @@
-"""Streaming jobs: whole-stream results against SQL, reruns from the checkpoint and
-results that do not depend on how the input is split into micro-batches."""
+"""Streaming jobs: output tables against SQL, with files in order, out of order, and after a stop."""
+
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.operators.alerts import throttle
 from gaugeworks.plans import alerts as a
 from gaugeworks.plans import streams as s
-from gaugeworks.streaming.buckets import BUCKET_SCHEMA, stream_buckets
-from gaugeworks.streaming.runner import read_output, run_available, stream_table
+from gaugeworks.plans import jobs
+from gaugeworks.sources.tables import metric_docs
+from gaugeworks.streaming.buckets import BUCKET_SCHEMA
+from gaugeworks.streaming.runner import read_output
 from tests.conftest import assert_matches_sql, data_dir, rows_of
 
 CASES = [
@@ -41,3 +45,31 @@ def test_throttle_stream_equals_batch(spark, tmp_path):
                                                       str(tmp_path / "c")).collect()}
     want = {r.fire_id for r in a.alert_throttle(spark, root).collect()}
     assert got == want
+
+
+def parts_of(spark, root, folder, order):
+    """The documents as a folder of files, one for each eighth of the time span, written in ``order``."""
+    docs = metric_docs(spark, root).repartitionByRange(8, F.unix_millis("ts")).withColumn("part", F.spark_partition_id())
+    docs.write.partitionBy("part").parquet(f"{folder}/cut")
+    for nth, part in enumerate(order):
+        yield nth, lambda part=part, nth=nth: os.rename(
+            f"{folder}/cut/part={part}", f"{folder}/in/metric_docs.parquet/nth={nth}")
+
+
+@pytest.mark.parametrize("order", [range(8), [5, 6, 7, 4, 0, 3, 1, 2]], ids=["in order", "out of order"])
+def test_the_table_equals_the_batch_however_files_arrive(spark, tmp_path, order):
+    root, folder = data_dir("odd"), str(tmp_path)
+    os.makedirs(f"{folder}/in/metric_docs.parquet")
+    out, points = f"{folder}/out", f"{folder}/points"
+    for t in ("threshold_rules",):
+        os.symlink(f"{root}/{t}.parquet", f"{folder}/in/{t}.parquet")
+    for nth, arrive in parts_of(spark, root, folder, order):
+        arrive()
+        if nth in (2, 3, 7):  # each run goes on where the last one stopped
+            s.stream_histogram(spark, f"{folder}/in", out, f"{folder}/c1", files_per_trigger=1)
+            s.stream_point_detection(spark, f"{folder}/in", points, f"{folder}/c2", files_per_trigger=2)
+    assert_matches_sql(read_output(spark, out, "buckets", BUCKET_SCHEMA), root, s.STREAM_HISTOGRAM_SQL)
+    assert_matches_sql(read_output(spark, points, "anomalies", s.POINT_SCHEMA), root, s.STREAM_POINT_DETECTION_JOB_SQL)
+    wide = jobs.stream_model_detection(spark, f"{folder}/in", "split", f"{folder}/m", f"{folder}/c3", 3)
+    whole = jobs.stream_model_detection(spark, f"{folder}/in", "split", f"{folder}/w", f"{folder}/c4")
+    assert sorted(wide.collect()) == sorted(whole.collect())
