@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, MultilayerPerceptronClassifier,
                                        NaiveBayes, RandomForestClassifier)
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.cluster import assemble
@@ -55,9 +57,10 @@ def estimator(method: str, classes: int, features: int, seed: int = 7, **params)
                                       probabilityCol="probability", **common)
     if method == "mlp":
         layers = [features, *params.get("hidden", (50, 20)), max(classes, 2)]
-        return MultilayerPerceptronClassifier(seed=seed, layers=layers,
-                                              maxIter=params.get("max_iter", 200),
-                                              probabilityCol="probability", **common)
+        scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
+        return Pipeline(stages=[scaler, MultilayerPerceptronClassifier(
+            seed=seed, layers=layers, maxIter=params.get("max_iter", 200), probabilityCol="probability",
+            **common | {"featuresCol": "scaled"})])
     if method == "naive_bayes":
         return NaiveBayes(modelType="gaussian", probabilityCol="probability", **common)
     raise ValueError(f"unknown classifier {method}")
@@ -76,6 +79,19 @@ def accuracy(pred: DataFrame, label: str = "label", prediction: str = "predictio
         F.count(F.lit(1)).alias("rows"))
 
 
+def side_accuracy(pred: DataFrame) -> DataFrame:
+    """(side, accuracy, rows): the share of right predictions on the training and the validation rows."""
+    return pred.groupBy("side").agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.count(F.lit(1)).alias("rows"))
+
+
+def importances(spark: SparkSession, model, features: list[str]) -> DataFrame:
+    """(feature, importance) of a tree ensemble."""
+    return spark.createDataFrame([(c, float(v)) for c, v in zip(features, model.featureImportances.toArray())],
+                                 "feature string, importance double")
+
+
 def accuracy_value(pred: DataFrame, label: str = "label") -> float | None:
     return accuracy(pred, label).first()["accuracy"]
 

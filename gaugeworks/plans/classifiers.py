@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import classify as cf
-from gaugeworks.plans.models import FEATURES, IDS, label_rows, model_dir, stored_frame
+from gaugeworks.operators.cluster import dbscan
+from gaugeworks.operators.regress import least_squares, softmax_regression
+from gaugeworks.plans.models import FEATURES, IDS, label_rows, standardised_frame, stored_frame
 from gaugeworks.session import ensure_checkpoint_dir
-from gaugeworks.sources.catalog import UnknownModel, check_columns, find_model, record_model
+from gaugeworks.sources.catalog import UnknownModel, check_columns, find_model, save_model
 
 SEED = 7
 PRED_COLUMNS = [*IDS, "side", "label", "prediction"]
@@ -44,11 +46,16 @@ def _predictions(pred: DataFrame, *more: str) -> DataFrame:
 def random_forest_classifier(spark: SparkSession, root: str, name: str = "host_minute"
                              ) -> DataFrame:
     """Random forest on the generated labels; per row its side, label, prediction and
-    class probabilities. The model is saved under its method and name."""
+    class probabilities. The model is saved under its method and name, with the accuracy on
+    the training and the validation rows and each feature's importance."""
     model, pred = _fit_predict(labelled(spark, root), "random_forest")
-    path = model_dir(spark, "random_forest", name)
-    model.write().overwrite().save(path)
-    record_model(spark, "random_forest", name, path, FEATURES)
+
+    def save(path: str) -> None:
+        model.write().save(f"{path}/model")
+        cf.importances(spark, model, FEATURES).write.parquet(f"{path}/importances")
+        cf.side_accuracy(pred).write.parquet(f"{path}/accuracy")
+
+    save_model(spark, root, "random_forest", name, FEATURES, save)
     return _predictions(pred.withColumn("probability", cf.vector_to_array("probability")),
                         "probability")
 
@@ -193,12 +200,12 @@ def saved_forest(spark: SparkSession, root: str, name: str = "host_minute"
     """The catalogued host-minute random forest of this name, trained first when the
     catalog has none; a model trained on other columns is refused."""
     try:
-        path, features = find_model(spark, "random_forest", name)
+        path, features = find_model(spark, root, "random_forest", name)
     except UnknownModel:
         random_forest_classifier(spark, root, name)
-        path, features = find_model(spark, "random_forest", name)
+        path, features = find_model(spark, root, "random_forest", name)
     check_columns(list(FEATURES), features)
-    return RandomForestClassificationModel.load(path)
+    return RandomForestClassificationModel.load(f"{path}/model")
 
 
 def classifier_detection(spark: SparkSession, root: str, name: str = "host_minute",
@@ -206,11 +213,47 @@ def classifier_detection(spark: SparkSession, root: str, name: str = "host_minut
     """Apply the saved random forest to the host-minute rows of the last 15 minutes and
     report the rows it predicts as anomalous (class > 0) with their anomaly type."""
     model = saved_forest(spark, root, name)
-    frame = stored_frame(spark, root)
-    last = frame.agg(F.max("minute")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "host string, minute long, anomaly_type int")
-    recent = frame.where(F.col("minute") > F.lit(last - window_ms))
-    pred = model.transform(cf.assemble(recent, FEATURES))
+    pred = model.transform(cf.assemble(latest_rows(spark, root, window_ms), FEATURES))
     return pred.where(F.col("prediction") > 0).select(
         *IDS, F.col("prediction").cast("int").alias("anomaly_type"))
+
+
+def softmax_classifier(spark: SparkSession, root: str, name: str = "host_minute") -> DataFrame:
+    """Softmax regression on the density clusters of the host-minute frame: each row's class
+    probabilities and prediction. Saved with its classes and its accuracy on both sides."""
+    ensure_checkpoint_dir(spark)
+    clusters = dbscan(standardised_frame(spark, root), IDS, FEATURES).select(*IDS, *FEATURES, "label")
+    rows = clusters.withColumn("side", cf.side_of(IDS, 0.2, SEED)).checkpoint()
+    model, classes, out = softmax_regression(rows, FEATURES, F.col("side") == "train")
+
+    def save(path: str) -> None:
+        spark.createDataFrame([(c,) for c in classes], "label int").coalesce(1).write.parquet(f"{path}/classes")
+        cf.side_accuracy(out).write.parquet(f"{path}/accuracy")
+        if model is not None:
+            model.write().save(f"{path}/model")
+
+    save_model(spark, root, "softmax", name, FEATURES, save)
+    return out.select(*IDS, "side", "label", "prediction", "probabilities")
+
+
+def regression_experiment(spark: SparkSession, root: str, runs: int = 10) -> DataFrame:
+    """Short-term load predicted by its mean and by linear regression on the other ten fields, over
+    random splits: errors, correlation, and a corrected paired t-test of the correlations."""
+    predictors = [c for c in FEATURES if c != "shortterm"]
+    frame = stored_frame(spark, root).withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
+    digest = F.md5(F.concat_ws("|", "host", "minute", "run").cast("binary"))
+    split = frame.withColumn("train", F.conv(F.left(digest, F.lit(8)), 16, 10).cast("long") % 1000 < 666)
+    fits = least_squares(split.where("train"), "run", "shortterm", predictors)
+    judged = split.where("NOT train").join(F.broadcast(fits), "run")  # one row for each run
+    linear = F.col("intercept") + sum(F.col(c) * F.col("weights")[i] for i, c in enumerate(predictors))
+    rmse = lambda guess: F.sqrt(F.avg((F.col("shortterm") - guess) ** 2))
+    scores = judged.groupBy("run").agg(
+        F.count(F.lit(1)).alias("test_rows"), rmse(F.col("mean")).alias("baseline_rmse"),
+        rmse(linear).alias("linear_rmse"), F.nanvl(F.corr(linear, "shortterm"), F.lit(None)).alias("linear_correlation"))
+    lines = spark.range(1, runs + 1).select(F.col("id").cast("int").alias("run")).join(
+        fits.select("run", F.col("rows").alias("train_rows")), "run", "left").join(scores, "run", "left").checkpoint()
+    found = [r.linear_correlation for r in lines.collect()]
+    t = cf.corrected_paired_t(found, 0.334)[0] if None not in found and len(set(found)) > 1 else None
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return lines.select("run", zero("train_rows"), zero("test_rows"), "baseline_rmse", "linear_rmse",
+                        "linear_correlation", F.lit(t).cast("double").alias("t_stat"))

@@ -19,6 +19,8 @@ from gaugeworks.operators.families import (CASSANDRA_COUNTER, CASSANDRA_FIELDS,
 from gaugeworks.operators.reshape import chain_nodes, sort_columns
 from gaugeworks.plans.frames import HOUR, SYSTEM_NODES, THREE_HOURS, family_cells, wide_frame
 from gaugeworks.plans.metrics import DOCS_SQL, SYSTEM_FIELD_SQL
+from gaugeworks.sources.csvio import write_csv_frame
+from gaugeworks.sources.sinks import table_dir
 from gaugeworks.sources.tables import metric_docs, unique_docs
 
 DAY = 86_400_000
@@ -88,6 +90,13 @@ def final_wide_frame(spark: SparkSession, root: str, host: str = MASTER) -> Data
                                    fill=0.0))
 
 
+def frame_csv_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the final wide frame as CSV with a header, and return what a reader with a declared
+    schema finds there. An empty frame or a row without a value for every column is refused."""
+    return write_csv_frame(final_wide_frame(spark, root), path or table_dir(spark, "final_frame_csv", root),
+                           require_complete=True)
+
+
 _FINAL_COLS = _bytes({f"{b}{f.tag}" for f in FINAL_FAMILIES for b in f.columns})
 FINAL_WIDE_FRAME_SQL = f"""
 WITH r AS (

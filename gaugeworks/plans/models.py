@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.timecols import ms_between
 from gaugeworks.operators import cluster as cl
 from gaugeworks.operators.prep import min_max_scale, with_constants, zscore
-from gaugeworks.plans.frames import HOST_MINUTE_FEATURES, host_minute_frame_of
+from gaugeworks.plans import frames
+from gaugeworks.plans.frames import HOST_MINUTE_FEATURES, HOUR, MINUTE, host_minute_frame_of
 from gaugeworks.plans.metrics import DOCS_SQL
-from gaugeworks.session import ensure_checkpoint_dir, work_dir
-from gaugeworks.sources.catalog import record_model
+from gaugeworks.session import ensure_checkpoint_dir
+from gaugeworks.sources.catalog import list_models, save_model
+from gaugeworks.sources.tables import metric_docs
 
 FEATURES = sorted(HOST_MINUTE_FEATURES, key=lambda s: s.encode())
 IDS = ["host", "minute"]
 
 
-def model_dir(spark: SparkSession, method: str, name: str) -> str:
-    """Where a model is saved: ``<shared folder>/models/<method>/<name>``."""
-    return work_dir(spark, "models", method, name)
-
-
 def host_minute_frame(spark: SparkSession, root: str) -> DataFrame:
     """Per host and minute, the 11 system fields; minutes missing a field are dropped."""
     return host_minute_frame_of(spark, root).select(*IDS, *FEATURES)
@@ -39,6 +37,24 @@ def stored_frame(spark: SparkSession, root: str) -> DataFrame:
     return host_minute_frame(spark, root).checkpoint(eager=True)
 
 
+def latest_rows(spark: SparkSession, root: str, window_ms: int, look_back_ms: int = HOUR) -> DataFrame:
+    """The host-minute rows of the ``window_ms`` up to the newest complete one.
+
+    Reads the documents of the last ``look_back_ms`` only, and four times as much whenever these
+    hold no complete row or not the whole window.
+    """
+    ensure_checkpoint_dir(spark)
+    docs = metric_docs(spark, root)
+    first, last = docs.agg(F.unix_millis(F.min("ts")), F.unix_millis(F.max("ts"))).first()
+    while True:
+        since = None if last is None else (last - look_back_ms) // MINUTE * MINUTE
+        rows = frames.host_minute_frame(docs.where(ms_between("ts", since, None))).checkpoint()
+        newest = rows.agg(F.max("minute")).first()[0]
+        if since is None or since <= first or (newest is not None and newest - window_ms >= since):
+            return rows.where(F.col("minute") > F.lit((newest or 0) - window_ms)).select(*IDS, *FEATURES)
+        look_back_ms *= 4
+
+
 HOST_MINUTE_FRAME_SQL = f"""
 WITH r AS (
   SELECT host, (epoch_us(ts) // 1000) - (epoch_us(ts) // 1000) % 60000 AS minute, value,
@@ -62,9 +78,7 @@ def kmeans_clusters(spark: SparkSession, root: str, k: int = 10, seed: int = 10,
     """k-means (k = 10) on range-scaled features; the model is saved under its method
     and name, the rows come back with their cluster."""
     model, out = cl.kmeans(scaled_frame(spark, root), FEATURES, k, seed)
-    path = model_dir(spark, "kmeans", name)
-    model.write().overwrite().save(path)
-    record_model(spark, "kmeans", name, path, FEATURES)
+    save_model(spark, root, "kmeans", name, FEATURES, model.write().save)
     return out.select(*IDS, "cluster")
 
 
@@ -86,9 +100,7 @@ def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
 def gaussian_mixture(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     """Six-component Gaussian mixture; rows in the lowest 1% of log-likelihood flagged."""
     model, out = cl.gaussian_mixture(scaled_frame(spark, root), FEATURES, k)
-    path = model_dir(spark, "gmm", "host_minute")
-    model.write().overwrite().save(path)
-    record_model(spark, "gmm", "host_minute", path, FEATURES)
+    save_model(spark, root, "gmm", "host_minute", FEATURES, model.write().save)
     return out.select(*IDS, "component", "log_likelihood", "anomaly")
 
 
@@ -158,6 +170,18 @@ def isolation_forest_scores(spark: SparkSession, root: str, trees: int = 100,
     return scored.select(*IDS, "score", "anomaly")
 
 
+def model_catalog(spark: SparkSession, root: str, name: str = "host_minute") -> DataFrame:
+    """Train k-means and an isolation forest on the host-minute frame, save both, and list them with
+    the time of their latest save and the columns they were trained on."""
+    frame = stored_frame(spark, root)
+    means, _ = cl.kmeans(min_max_scale(frame, FEATURES), FEATURES)
+    forest, _ = cl.isolation_forest(frame, IDS, FEATURES)
+    save_model(spark, root, "skm", name, FEATURES, means.write().save)
+    save_model(spark, root, "isoforest", name, FEATURES, forest.write.parquet)
+    listed = list_models(spark, root).where(F.col("method").isin("skm", "isoforest") & (F.col("name") == name))
+    return listed.select("method", "name", "saved_at", F.array_sort("features").alias("features"))
+
+
 def label_rows(frame: DataFrame, ids: list[str], features: list[str], eps: float = 0.9,
                min_pts: int = 10, contamination: float = 0.01) -> DataFrame:
     """Class labels for supervised training: isolation-forest anomalies are clustered by

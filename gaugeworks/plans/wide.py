@@ -10,10 +10,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.timecols import ms_between
 from gaugeworks.operators import filters, prep, relate
 from gaugeworks.operators.points import point_records
 from gaugeworks.operators.reshape import unpivot_frame, upsample
-from gaugeworks.plans.frames import SYSTEM_NODES, system_frame
+from gaugeworks.plans.frames import SYSTEM_NODES, THREE_HOURS, system_frame
+from gaugeworks.session import ensure_checkpoint_dir
 from gaugeworks.sources.sinks import append_run, table_dir, write_keyed
 from gaugeworks.sources.tables import metric_docs, read_table
 
@@ -59,8 +61,20 @@ SYSTEM_FRAME_SQL = _system_frame_sql(SYSTEM_NODES, 10_800_000)
 _FRAME = f"frame AS ({SYSTEM_FRAME_SQL})"
 
 
-def frame(spark: SparkSession, root: str) -> DataFrame:
-    return system_frame(metric_docs(spark, root))
+def frame(spark: SparkSession, root: str, gd: int | None = None, ld: int | None = None) -> DataFrame:
+    """The system frame; with bounds, from only those documents that buckets gd < key < ld need.
+
+    Buckets outside the bounds may then be missing or incomplete: filter by key as well.
+    """
+    last = None if ld is None else ld - 1 + THREE_HOURS - 1
+    return system_frame(metric_docs(spark, root).where(ms_between("ts", None if gd is None else gd + 1, last)))
+
+
+def kept_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The system frame for jobs that read it more than once: computed here, then read from the
+    shared folder."""
+    ensure_checkpoint_dir(spark)
+    return frame(spark, root).checkpoint()
 
 
 def system_frame_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -76,7 +90,7 @@ def system_frame_job(spark: SparkSession, root: str, out: str | None = None) ->
 def key_range_exclusive(spark: SparkSession, root: str, gd: int | None = 1772409600000,
                         ld: int | None = 1772452800000) -> DataFrame:
     """Frame rows with gd < key < ld (both exclusive, either optional)."""
-    return filters.key_range(frame(spark, root), gd, ld)
+    return filters.key_range(frame(spark, root, gd, ld), gd, ld)
 
 
 KEY_RANGE_EXCLUSIVE_SQL = f"""WITH {_FRAME}
@@ -97,8 +111,9 @@ SELECT key, shortterm_master, free_slave1, tx_slave2_x FROM frame"""
 def composite_filter(spark: SparkSession, root: str) -> DataFrame:
     """Include shortterm_* and free_* columns, keep 1772409600000 < key < 1772496000000,
     then drop free_slave2."""
-    return filters.prepare_filter(frame(spark, root), include_prefixes=["shortterm_", "free_"],
-                                  gd=1772409600000, ld=1772496000000, drop=["free_slave2"]
+    gd, ld = 1772409600000, 1772496000000
+    return filters.prepare_filter(frame(spark, root, gd, ld), include_prefixes=["shortterm_", "free_"],
+                                  gd=gd, ld=ld, drop=["free_slave2"]
                                   ).select("key", "free_master", "free_slave1", "shortterm_master",
                                            "shortterm_slave1", "shortterm_slave2")
 
@@ -148,7 +163,7 @@ FROM t GROUP BY "column\""""
 
 def mean_normalise(spark: SparkSession, root: str) -> DataFrame:
     """(x - mean) / (max - min) per metric column; constant columns become null."""
-    return prep.mean_normalise(frame(spark, root), FRAME_COLUMNS)
+    return prep.mean_normalise(kept_frame(spark, root), FRAME_COLUMNS)
 
 
 MEAN_NORMALISE_SQL = f"""WITH {_FRAME}, t AS (
@@ -163,11 +178,12 @@ FROM n GROUP BY key"""
 def zscore_scale(spark: SparkSession, root: str, stats_out: str | None = None) -> DataFrame:
     """Standardise every metric column (population deviation; 0 divides by 1) and store
     the per-column statistics as a table for later scaling and inversion."""
-    scaled, stats = prep.zscore(frame(spark, root), FRAME_COLUMNS)
+    rows = kept_frame(spark, root)
+    stats = prep.zscore_stats(rows, FRAME_COLUMNS)
     path = stats_out or table_dir(spark, "zscore_stats", root)
     stats.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    return prep.zscore_apply(frame(spark, root), stored, FRAME_COLUMNS)
+    return prep.zscore_apply(rows, stored, FRAME_COLUMNS)
 
 
 ZSCORE_SCALE_SQL = f"""WITH {_FRAME}, t AS (
@@ -190,13 +206,12 @@ DENORMALISE_SQL = f"WITH {_FRAME} SELECT * FROM frame"
 
 
 def variance_select(spark: SparkSession, root: str, t: float = 0.95) -> DataFrame:
-    """(column, variance, kept) of the mean-normalised frame against t * (1 - t)."""
-    return prep.variance_report(mean_normalise(spark, root), FRAME_COLUMNS, t)
-
-
-def variance_selected_frame(spark: SparkSession, root: str, t: float = 0.95) -> DataFrame:
-    """The mean-normalised frame reduced to key and the kept columns."""
-    return prep.variance_select(mean_normalise(spark, root), FRAME_COLUMNS, t)
+    """(column, variance, kept) of the mean-normalised frame against t * (1 - t). The frame reduced
+    to key and the kept columns goes to the table ``variance_selected``."""
+    rows = mean_normalise(spark, root)
+    prep.variance_select(rows, FRAME_COLUMNS, t).write.mode("overwrite").parquet(
+        table_dir(spark, "variance_selected", root))
+    return prep.variance_report(rows, FRAME_COLUMNS, t)
 
 
 VARIANCE_SELECT_SQL = f"""WITH n AS ({MEAN_NORMALISE_SQL}),
@@ -212,7 +227,7 @@ def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Spearman rank correlation of every pair of the master node's columns."""
-    return relate.spearman_matrix(frame(spark, root), MASTER_COLUMNS)
+    return relate.spearman_matrix(kept_frame(spark, root), MASTER_COLUMNS)
 
 
 def _pairs_sql(expr: str, name: str, base: str) -> str:
@@ -228,19 +243,19 @@ SPEARMAN_MATRIX_SQL = f"""WITH {_FRAME}, rk AS (SELECT {", ".join(f"rank() OVER
 {_pairs_sql("CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 AND count(*) >= 2 THEN corr({a}, {b}) END", "rho", "rk")}"""
 
 
-def _scaled_master(spark: SparkSession, root: str) -> DataFrame:
-    scaled, _ = prep.zscore(frame(spark, root), FRAME_COLUMNS)
+def _scaled(rows: DataFrame) -> DataFrame:
+    scaled, _ = prep.zscore(rows, FRAME_COLUMNS)
     return scaled
 
 
 def mean_abs_distance(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute difference of every pair of standardised master columns."""
-    return relate.mean_abs_distance(_scaled_master(spark, root), MASTER_COLUMNS)
+    return relate.mean_abs_distance(_scaled(kept_frame(spark, root)), MASTER_COLUMNS)
 
 
 def euclid_distance(spark: SparkSession, root: str) -> DataFrame:
     """Euclidean distance of every pair of standardised master columns."""
-    return relate.euclid_distance(_scaled_master(spark, root), MASTER_COLUMNS)
+    return relate.euclid_distance(_scaled(kept_frame(spark, root)), MASTER_COLUMNS)
 
 
 MEAN_ABS_DISTANCE_SQL = f"""WITH z AS ({ZSCORE_SCALE_SQL})
@@ -250,14 +265,11 @@ EUCLID_DISTANCE_SQL = f"""WITH z AS ({ZSCORE_SCALE_SQL})
 {_pairs_sql("sqrt(coalesce(sum(({a} - {b}) * ({a} - {b})), 0))", "distance", "z")}"""
 
 
-def frame_tall(wide: DataFrame) -> DataFrame:
-    return unpivot_frame(wide)
-
-
-def point_detection(spark: SparkSession, root: str, match: str = "contains") -> DataFrame:
+def point_detection(spark: SparkSession, root: str, match: str = "contains",
+                    rows: DataFrame | None = None) -> DataFrame:
     """Threshold crossings of the frame's values against the enabled rules."""
     rules = read_table(spark, root, "threshold_rules")
-    return point_records(unpivot_frame(frame(spark, root)), rules, match)
+    return point_records(unpivot_frame(rows or frame(spark, root)), rules, match)
 
 
 def point_detection_job(spark: SparkSession, root: str, out: str | None = None,
@@ -292,10 +304,11 @@ POINT_DETECTION_JOB_SQL = _point_sql("contains(t.metric, r.metric)")
 POINT_RULES_EXACT_BASE_SQL = _point_sql("split_part(t.metric, '_', 1) = r.metric")
 
 
-def label_backjoin(spark: SparkSession, root: str) -> DataFrame:
+def label_backjoin(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Each frame row with its number of point anomalies and label 1 if any, else 0."""
-    counts = point_detection(spark, root).groupBy("key").agg(F.count(F.lit(1)).alias("anomalies"))
-    out = frame(spark, root).select("key").join(counts, "key", "left")
+    rows = rows or kept_frame(spark, root)
+    counts = point_detection(spark, root, rows=rows).groupBy("key").agg(F.count(F.lit(1)).alias("anomalies"))
+    out = rows.select("key").join(counts, "key", "left")
     out = out.withColumn("anomalies", F.coalesce("anomalies", F.lit(0)).cast("bigint"))
     return out.withColumn("label", (F.col("anomalies") > 0).cast("int"))
 
@@ -326,9 +339,9 @@ FROM l"""
 
 def anomaly_explanation(spark: SparkSession, root: str) -> DataFrame:
     """Per anomalous bucket and master column pair: the distance over normal buckets plus it."""
-    scaled = _scaled_master(spark, root)
-    labels = label_backjoin(spark, root).select("key", "label")
-    return relate.anomaly_explanation(scaled.join(labels, "key"), MASTER_COLUMNS)
+    rows = kept_frame(spark, root)
+    labels = label_backjoin(spark, root, rows).select("key", "label")
+    return relate.anomaly_explanation(_scaled(rows).join(labels, "key"), MASTER_COLUMNS)
 
 
 def frame_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,18 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure reliable checkpoints have a shared directory to go to."""
     shared_root(spark)
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

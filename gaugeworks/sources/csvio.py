@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeworks.session import ensure_checkpoint_dir
 from gaugeworks.sources.sinks import EmptyFrame
 
 
@@ -32,10 +33,14 @@ def write_csv_frame(df: DataFrame, path: str, key: str = "key",
     """Write ``df`` as CSV with a header, key column first, overwriting ``path``.
 
     With ``require_complete`` a row missing any value fails the write (each
-    row must carry every header field). Returns the frame read back.
+    row must carry every header field). The frame is computed once and checked as
+    a whole first, so a refused one leaves an earlier export as it was. Returns the
+    frame read back.
     """
     if key not in df.columns:
         raise ValueError(f"a CSV frame needs a {key!r} column")
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     if df.isEmpty():
         raise EmptyFrame(f"refusing to write an empty frame to {path}")
     if require_complete and not incomplete_rows(df).isEmpty():

@@ -39,16 +39,33 @@ def write_keyed(df: DataFrame, path: str, key: str = "key", fail_empty: bool = T
     return df.sparkSession.read.parquet(path)
 
 
+# Columns of the anomaly table, whatever kind of run finds them. A run fills those that it has.
+ANOMALY_SCHEMA = ("key long, time string, host string, metric string, rule_id long, value double, "
+                  "threshold double, threshold_type string, type string, run_ts timestamp")
+
+
+def read_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    """All runs of an anomaly table, with every column."""
+    return spark.read.schema(f"{ANOMALY_SCHEMA}, method string, run_id string").parquet(path)
+
+
 def append_run(df: DataFrame, path: str, method: str, run_id: str,
                run_ts: str | None = None) -> DataFrame:
     """Add a run to the anomaly table, partitioned by (method, run_id), and return it.
 
-    The run's own partition is written as a whole, with its schema even if it has no rows:
+    All runs share ANOMALY_SCHEMA: columns that ``df`` lacks are null, others than these are an
+    error. The run's own partition is written as a whole, with its schema even if it has no rows:
     the same run twice leaves one copy, an empty rerun clears its earlier rows, and other
     runs stay untouched.
     """
     ts = F.to_timestamp(F.lit(run_ts)) if run_ts else F.current_timestamp()
+    columns = [c.split() for c in ANOMALY_SCHEMA.split(", ")]
+    unknown = set(df.columns) - {name for name, _ in columns}
+    if unknown:
+        raise ValueError(f"the anomaly table has no columns {sorted(unknown)}")
     rows = df.withColumn("run_ts", ts)
+    rows = rows.select(*[(F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+                         for name, kind in columns])
     part = f"{path}/method={quote(method, safe='')}/run_id={quote(run_id, safe='')}"
     rows.write.mode("overwrite").parquet(part)
     return df.sparkSession.read.schema(rows.schema).parquet(part).withColumns(

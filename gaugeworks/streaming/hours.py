@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.families import SYSTEM, Family
+from gaugeworks.session import path_exists
 from gaugeworks.streaming.buckets import field_rows, on_time
-from gaugeworks.streaming.runner import path_exists
 
 HOUR_MS = 3_600_000
 ROW_SCHEMA = "doc_id long, metric string, host string, field string, value double, ts timestamp"

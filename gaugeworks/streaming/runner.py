@@ -7,24 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.session import is_folder
 from gaugeworks.sources.tables import SCHEMAS, table_path
 
 
-def _file_system(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _file_system(spark, path)
-    return fs.exists(p)
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _file_system(spark, path)
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_table(spark: SparkSession, root: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
     """An input table as a file stream with its declared schema (never inferred).
@@ -36,7 +22,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = table_path(root, name)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
@@ -65,7 +51,7 @@ def run_available(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame
 def read_output(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
     """One output table of a stream; empty (with the schema) before the first batch."""
     path = f"{out}/{name}"
-    if not _is_dir(spark, path):
+    if not is_folder(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(
         *[F.col(c.strip().split(" ")[0]) for c in schema.split(",")])
