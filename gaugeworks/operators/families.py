@@ -70,6 +70,11 @@ CASSANDRA_FIELDS = ("CompletedTasks", "PendingTasks", "ReadLatency", "WriteLaten
 DFS = Family("dfs", _eq("service_metrics", "FSNamesystem"), columns=DFS_FIELDS)
 CLUSTER = Family("cluster", _eq("service_metrics", "ClusterMetrics"), columns=CLUSTER_FIELDS)
 STORM = Family("storm", _eq("doc_type", "storm"), columns=STORM_FIELDS)
+# Service families that every worker reports.
+NODE_MANAGER_FIELDS = ("GcCount", "GcTimeMillis", "MemHeapCommittedM", "MemHeapUsedM", "ThreadsBlocked")
+DATA_NODE_FIELDS = ("BlocksWritten", "BytesRead", "BytesWritten", "HeartbeatsAvgTime", "ReadBlockOpAvgTime")
+NODE_MANAGER = Family("node_manager", _eq("doc_type", "nodemanager-metrics"), columns=NODE_MANAGER_FIELDS)
+DATA_NODE = Family("data_node", _eq("doc_type", "datanode-metrics"), columns=DATA_NODE_FIELDS)
 CASSANDRA_COUNTER = Family(
     "counter", lambda: (F.col("doc_type") == "cassandra") & (F.col("collectd_type") == "counter"),
     "type_instance")
@@ -83,8 +88,8 @@ TASK_JVM = Family("task_jvm", lambda: F.col("doc_type").isin(*TASK_TYPES)
 SYSTEM = (LOAD, MEMORY, INTERFACE, PACKETS)
 
 REGISTRY: dict[str, Family] = {f.name: f for f in (
-    LOAD, MEMORY, INTERFACE, PACKETS, DFS, CLUSTER, STORM, CASSANDRA_COUNTER, CASSANDRA_GAUGE,
-    TASK_JVM)}
+    LOAD, MEMORY, INTERFACE, PACKETS, DFS, CLUSTER, STORM, NODE_MANAGER, DATA_NODE,
+    CASSANDRA_COUNTER, CASSANDRA_GAUGE, TASK_JVM)}
 
 
 def any_of(families: tuple[Family, ...] | list[Family]) -> Column:

@@ -118,3 +118,22 @@ def exact_median(df: DataFrame, by: list[str], value: str, out: str = "median")
     med = mid.select(*by, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(out))
     cond = [groups[c].eqNullSafe(med[c]) for c in by]
     return groups.join(med, cond, "left").select(*[groups[c] for c in by], med[out])
+
+
+def running_sums(df: DataFrame, by: list[str], order: Column, columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` summed up to its row, per ``by`` in ``order``.
+
+    Rows are sorted over all partitions. A series then costs a task only the rows of it that one
+    partition holds, and each partition starts from the sums of those before it.
+    """
+    from gaugeworks.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c) for c in by]
+    ranged = df.repartitionByRange(*keys, order).checkpoint().withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*by, "_part").agg(*[F.sum(c).alias(f"_{c}") for c in columns]).select(
+        *by, "_part", *[F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in columns])
+    upto = Window.partitionBy(*by, "_part").orderBy(order)
+    summed = ranged.withColumns({c: F.sum(c).over(upto) for c in columns})
+    return _join_keys(summed, carried, [*by, "_part"], by).select(
+        *[(F.col(c) + F.col(f"_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gaugeworks.operators import classify as cf
 from gaugeworks.operators.cluster import dbscan
 from gaugeworks.operators.regress import least_squares, softmax_regression
-from gaugeworks.plans.models import FEATURES, IDS, label_rows, standardised_frame, stored_frame
+from gaugeworks.plans.models import (FEATURES, IDS, label_rows, latest_rows, standardised_frame,
+                                     stored_frame)
 from gaugeworks.session import ensure_checkpoint_dir
 from gaugeworks.sources.catalog import UnknownModel, check_columns, find_model, save_model
 

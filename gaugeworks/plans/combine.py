@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.timecols import bucket_key, epoch_ms, ms_between
 from gaugeworks.operators.families import (CASSANDRA_COUNTER, CASSANDRA_FIELDS, CASSANDRA_GAUGE,
-                                           CLUSTER, DFS, INTERFACE, LOAD, MEMORY, PACKETS, STORM,
-                                           SYSTEM, Family, label_families)
+                                            CLUSTER, DATA_NODE, DFS, INTERFACE, LOAD, MEMORY,
+                                            NODE_MANAGER, PACKETS, STORM, SYSTEM, Family,
+                                            label_families)
 from gaugeworks.operators.reshape import chain_nodes, sort_columns
 from gaugeworks.plans.frames import HOUR, SYSTEM_NODES, THREE_HOURS, family_cells, wide_frame
 from gaugeworks.plans.metrics import DOCS_SQL, SYSTEM_FIELD_SQL
@@ -25,6 +26,7 @@ from gaugeworks.sources.tables import metric_docs, unique_docs
 
 DAY = 86_400_000
 WORKER_A, WORKER_B = "wrk-00-000.grid.test", "wrk-00-001.grid.test"
+WORKERS = {WORKER_A: "slave1", WORKER_B: "slave2"}
 MASTER = "ctl-master-00.grid.test"
 
 
@@ -49,6 +51,22 @@ def chain_nodes_job(spark: SparkSession, root: str) -> DataFrame:
     return wide_frame(metric_docs(spark, root), SYSTEM_NODES, (LOAD,), THREE_HOURS, fill=None)
 
 
+def worker_service_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly NodeManager and DataNode metrics of two workers chained on key, suffixed by node."""
+    return wide_frame(metric_docs(spark, root), WORKERS, (NODE_MANAGER, DATA_NODE), HOUR, fill=None)
+
+
+_SERVICE_COLS = _bytes(f"{m}_{s}" for f in (NODE_MANAGER, DATA_NODE) for m in f.columns for s in WORKERS.values())
+WORKER_SERVICE_CHAIN_SQL = f"""
+WITH r AS (SELECT (epoch_us(ts) // 1000) - (epoch_us(ts) // 1000) % 3600000 AS key, host, doc_type, value,
+                  metric || '_' || CASE host {" ".join(f"WHEN '{h}' THEN '{s}'" for h, s in WORKERS.items())} END AS col
+           FROM {DOCS_SQL} d WHERE host IN ({", ".join(f"'{h}'" for h in WORKERS)})
+             AND doc_type IN ('nodemanager-metrics', 'datanode-metrics')
+             AND metric IN ({", ".join(f"'{c}'" for f in (NODE_MANAGER, DATA_NODE) for c in f.columns)}))
+SELECT key, {", ".join(f"avg(value) FILTER (WHERE col = '{c}') AS {c}" for c in _SERVICE_COLS)} FROM r
+GROUP BY key HAVING count(DISTINCT host || doc_type) = 4"""
+
+
 def _load_cte(width: int, hosts: dict[str, str]) -> str:
     cases = " ".join(f"WHEN '{h}' THEN '{s}'" for h, s in hosts.items())
     return f"""r AS (

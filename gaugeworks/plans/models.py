@@ -182,6 +182,14 @@ def model_catalog(spark: SparkSession, root: str, name: str = "host_minute") ->
     return listed.select("method", "name", "saved_at", F.array_sort("features").alias("features"))
 
 
+def anomaly_only_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of anomalies alone: isolation-forest anomalies clustered by density, without noise.
+    Clusters keep their own numbers, from 0."""
+    _, scored = cl.isolation_forest(stored_frame(spark, root), IDS, FEATURES)
+    z, _ = zscore(scored.where("anomaly").select(*IDS, *FEATURES), FEATURES)
+    return cl.dbscan(z, IDS, FEATURES).where("label >= 0").select(*IDS, "label")
+
+
 def label_rows(frame: DataFrame, ids: list[str], features: list[str], eps: float = 0.9,
                min_pts: int = 10, contamination: float = 0.01) -> DataFrame:
     """Class labels for supervised training: isolation-forest anomalies are clustered by
