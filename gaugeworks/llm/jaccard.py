@@ -370,13 +370,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have a similar one with a smaller ``doc_id``.
+    """One document of each group of similar ones in ``docs``, the one with the largest ``doc_id``.
 
     Documents without words all stay. Of rows that repeat a ``doc_id`` all stay or none.
     """
-    kept = similar_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = similar_groups(docs).groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select(
+        F.struct("doc_id").alias("kept")).distinct()
+    return docs.alias("docs").join(kept.alias("groups"), F.expr("docs.doc_id <=> groups.kept.doc_id"), "left_semi")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -86,15 +86,15 @@ def content_chunks(docs: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> DataFrame:
     """Stretches of text that other documents have too.
 
-    Columns: doc_id, start and size in bytes of UTF-8, first_doc_id (a document that has the
-    passage's first chunk and keeps it) and kept (true there, false in all later copies).
+    Columns: doc_id, start and size in bytes of UTF-8, first_doc_id (the document with the
+    smallest id that has the passage's first chunk; it keeps it) and kept (true there, false in all later copies).
     Repeats inside a single document don't count. Copies of whole documents are passages
     too. Documents without text, and tables without repeats, give no rows.
     """
     chunks = stored(content_chunks(docs), "chunks")
     shared = chunks.groupBy("digest").agg(
-        F.min(F.struct("row", "doc_id")).alias("first"), F.max("row").alias("last")
-    ).where(F.col("first.row") < F.col("last"))
+        F.min(F.struct("doc_id", "row")).alias("first"), F.min("row").alias("low"), F.max("row").alias("high")
+    ).where("low < high")
     repeats = chunks.join(shared, "digest").select(
         "row", "doc_id", "start", "size", F.col("first.doc_id").alias("first_doc_id"),
         (F.col("row") == F.col("first.row")).alias("kept"))

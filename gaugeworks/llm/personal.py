@@ -271,9 +271,10 @@ def find_personal(docs: DataFrame) -> DataFrame:
 def mask_personal(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets, in the columns of ``docs``.
 
-    Overlapping spans become one mask of the first kind. A null text stays null.
+    Overlapping spans become one mask of the first kind. A null text stays null. Only ``text`` and
+    ``n_chars`` change; other columns may have any name.
     """
-    found = find_personal(docs)
+    found = find_personal(docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("own")))
     # Each span leaves the text between it and the furthest end before it, then its mask.
     step = F.aggregate(
         "spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("upto")),
@@ -284,8 +285,8 @@ def mask_personal(docs: DataFrame) -> DataFrame:
     masked = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.concat(
         step["text"], F.substring(F.col("text"), step["upto"] + 1, F.length("text"))))
     out = found.withColumn("text", masked)
-    new = {"n_chars": F.length("text").cast("long")}
-    return out.select([new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return out.select([new.get(c, F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -144,12 +144,18 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """The documents that pass, with their failed lines removed, in the columns of ``docs``."""
-    cleaned = clean_lines(docs, rules).where("kept")
+    """The documents that pass, with their failed lines removed, in the columns of ``docs``.
+
+    Only ``text`` and ``n_chars`` change; other columns may have any name. Documents without text
+    fail, and repeated rows pass or fail alike.
+    """
+    own = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("own"))
+    cleaned = clean_lines(own, rules).where("kept")
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return cleaned.select([new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return cleaned.select([new.get(c, F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document: counts of words, symbols and repeats, and whether it is kept."""
-    return clean_lines(documents(spark, root).select("doc_id", "text")).drop("text", "clean_text")
+    measures = [c for c in MEASURES if c not in ("lost_share", "clean_text")]
+    return clean_lines(documents(spark, root).select("doc_id", "text")).select("doc_id", *measures, "lost_share")
