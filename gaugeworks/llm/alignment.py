@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import pickle
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -25,9 +26,10 @@ from gaugeworks.llm.chunks import _byte_letters, bpe_ids, piece_ids, piece_model
 from gaugeworks.llm.corpus import batch_bytes, documents, ragged, raw, steps, stored, tokenizer_file
 from gaugeworks.llm.packing import BYTE_BPE
 from gaugeworks.llm.pieces import PIECE_MODEL
+from gaugeworks.session import work_dir
 
 # Bytes of text aligned at once. Each such block names its distinct id pairs once.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 # Longer documents are cut into ranges of about this size, each a row of its own.
 RANGE_BYTES = 1_000_000
 JOINED_TOGETHER = 8  # fragments joined by one task of the tree
@@ -42,6 +44,11 @@ BLOCK_SCHEMA = ("doc_id array<long>, n_a array<long>, n_b array<long>, n_groups
                 "uses array<long>, codes binary")
 
 
+# Blocks are few and large rows: without these, Parquet gathers a hundred of them and more in memory.
+LARGE_ROWS = {"parquet.block.size": 16_000_000, "parquet.page.size.row.check.min": 1,
+              "parquet.page.size.row.check.max": 4}
+
+
 @dataclass
 class Spelling:
     """The bytes of each token id: ``flat[starts[i]:starts[i] + sizes[i]]``."""
@@ -66,13 +73,11 @@ class Tokenizers:
         from tokenizers import Tokenizer
 
         self._models = first, second
-        self._plain = Tokenizer.from_str(first.decode())
-        self._plain.encode_special_tokens = True
-        self._special = "|".join(re.escape(t.content) for t in
-                                 self._plain.get_added_tokens_decoder().values())
+        library = Tokenizer.from_str(first.decode())
+        self._special = "|".join(re.escape(t.content) for t in library.get_added_tokens_decoder().values())
         hidden = _byte_letters()
         byte = {hidden.get(b, chr(b)): b for b in range(256)}
-        names = {i: t for t, i in self._plain.get_vocab().items()}
+        names = {i: t for t, i in library.get_vocab().items()}
         sp, _ = piece_model(second)
         self.first = Spelling.of([bytes(byte[c] for c in names.get(i, "") if c in byte)
                                   for i in range(max(names) + 1)])
@@ -82,6 +87,15 @@ class Tokenizers:
         numbers = range(max(len(self.first.sizes), len(self.second.sizes)))
         self.decimals = [Spelling.of([b"%d%c" % (i, mark) for i in numbers]) for mark in b",|;"]
 
+    @cached_property
+    def _plain(self):
+        """The library's own encoder with special tokens off; few texts need it."""
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self._models[0].decode())
+        library.encode_special_tokens = True
+        return library
+
     def first_ids(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and offsets of texts; the strings of special tokens are ordinary text."""
         ids, ends = bpe_ids(text, self._models[0])
@@ -306,7 +320,10 @@ def aligned_blocks(docs: DataFrame, first: bytes, second: bytes, range_bytes: in
     with batch_bytes(docs.sparkSession, 4 * range_bytes):
         blocks = docs.where(~is_long).mapInArrow(align, BLOCK_SCHEMA).unionByName(
             _long_documents(docs.where(is_long), (first, second), range_bytes))
-        return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned")
+        path = work_dir(docs.sparkSession, "llm", f"aligned-{uuid.uuid4().hex}")
+        blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+        blocks.write.options(**LARGE_ROWS).parquet(path)
+        return docs.sparkSession.read.schema(blocks.schema).parquet(path)
 
 
 def id_links(blocks: DataFrame, second_size: int) -> DataFrame:
