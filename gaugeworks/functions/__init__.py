@@ -1,13 +1,12 @@
 """Column functions (time keys, formatting, names, wildcards, durations)."""
 
 from gaugeworks.functions.text import (base_name, duration_seconds, duration_seconds_col,
-                                       like_pattern, term_filter, term_matches, topology_index,
-                                       truthy)
-from gaugeworks.functions.timecols import (bucket_key, epoch_ms, iso_utc, key_text, local_day,
+                                       like_pattern, term_filter, term_matches, topology_index)
+from gaugeworks.functions.timecols import (bucket_key, epoch_ms, key_text, local_day,
                                            time_text, utc_day, wall_clock, wall_to_ms)
 
 __all__ = [
-    "base_name", "bucket_key", "duration_seconds", "duration_seconds_col", "epoch_ms", "iso_utc",
+    "base_name", "bucket_key", "duration_seconds", "duration_seconds_col", "epoch_ms",
     "key_text", "like_pattern", "local_day", "term_filter", "term_matches", "time_text",
-    "topology_index", "truthy", "utc_day", "wall_clock", "wall_to_ms",
+    "topology_index", "utc_day", "wall_clock", "wall_to_ms",
 ]

@@ -60,11 +60,6 @@ def key_text(ms: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss", tz: str = "UTC"
     return time_text(F.timestamp_millis(_c(ms)), fmt, tz)
 
 
-def iso_utc(ts: str | Column) -> Column:
-    """ISO-8601 text with milliseconds and a Z suffix, e.g. 2026-03-01T18:00:00.000Z."""
-    return time_text(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-
-
 def local_day(ts: str | Column, tz: str) -> tuple[Column, Column]:
     """(day text, epoch ms of local midnight) of an instant in zone ``tz``."""
     wall = wall_clock(ts, tz)

@@ -63,12 +63,3 @@ def gapfilled_histogram(df: DataFrame, spine: DataFrame, width_ms: int, lo: int,
     agg = keyed.groupBy("key").agg(*aggs)
     out = spine.join(agg, "key", "left")
     return out.fillna(0, subset=zero_cols)
-
-
-def latest_per_group(df: DataFrame, by: list[str], order: list[Column], n: int,
-                     rank_name: str = "rank") -> DataFrame:
-    """Top ``n`` rows per group by ``order`` (a per-group rank window, Catalyst adds a
-    group limit so each task keeps at most n rows per group before the shuffle)."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)

@@ -48,11 +48,6 @@ def sort_columns(df: DataFrame, first: str = "key") -> DataFrame:
     return df.select(first, *rest)
 
 
-def add_suffix(df: DataFrame, suffix: str, keep: tuple[str, ...] = ("key",)) -> DataFrame:
-    """Rename every column except ``keep`` to '<name>_<suffix>'."""
-    return df.withColumnsRenamed({c: f"{c}_{suffix}" for c in df.columns if c not in keep})
-
-
 def unpivot_frame(df: DataFrame, ids: tuple[str, ...] = ("key",), name: str = "metric",
                   value: str = "value") -> DataFrame:
     """Wide frame -> tall (ids, metric column name, value) rows; a narrow, map-only step."""

@@ -69,10 +69,6 @@ def system_frame(docs: DataFrame, dedup: bool = True) -> DataFrame:
     return wide_frame(docs, SYSTEM_NODES, SYSTEM, THREE_HOURS, dedup=dedup)
 
 
-def system_frame_of(spark: SparkSession, root: str) -> DataFrame:
-    return system_frame(metric_docs(spark, root))
-
-
 HOST_MINUTE_FEATURES = ("buffered", "cached", "free", "longterm", "midterm", "rx_x", "rx_y",
                         "shortterm", "tx_x", "tx_y", "used")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _D, _TS, _B = T.StringType(), T.LongType(), T.DoubleType(), T.TimestampType(), T.BooleanType()
@@ -82,8 +81,3 @@ def unique_docs(df: DataFrame) -> DataFrame:
     if "doc_id" not in df.columns or "metric" not in df.columns:
         raise ValueError("de-duplication needs doc_id and metric in the projection")
     return df.distinct()
-
-
-def with_key(df: DataFrame, ts: str = "ts", name: str = "key") -> DataFrame:
-    """Add the epoch-millisecond key of a timestamp column."""
-    return df.withColumn(name, F.unix_millis(F.col(ts)))

@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.alerts import throttle
 from gaugeworks.plans import alerts as a
 from gaugeworks.plans import streams as s
 from gaugeworks.plans import jobs
