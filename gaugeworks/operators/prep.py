@@ -161,6 +161,29 @@ def one_hot(df: DataFrame, columns: list[str], cap: int = MAX_CATEGORIES) -> Dat
     return df.select(*keep, *[e.alias(n) for n, e in new])
 
 
+def value_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, position): the distinct non-null values of ``columns``, numbered from 0 by
+    column name and value in byte order."""
+    from gaugeworks.operators.series import dense_row_ids
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                          for c in columns])).alias("p")).select("p.*").where("value IS NOT NULL")
+    numbered = dense_row_ids(pairs.distinct(), [F.col("column"), F.col("value")], "position")
+    return numbered.select("column", "value", (F.col("position") - 1).alias("position"))
+
+
+def one_hot_sparse(df: DataFrame, columns: list[str], dictionary: DataFrame, out: str = "ones") -> DataFrame:
+    """``columns`` replaced by ``out``: the sorted positions in ``dictionary`` that are 1, all others being 0.
+
+    Values that the dictionary lacks, and nulls, have no position. There may be any number of
+    values: each column is joined with its part of the dictionary.
+    """
+    for i, c in enumerate(columns):
+        part = dictionary.where(F.col("column") == c).select(F.col("value").alias(f"_v{i}"), F.col("position").alias(f"_p{i}"))
+        df = df.join(part, F.col(c).cast("string") == F.col(f"_v{i}"), "left").drop(f"_v{i}")
+    found = [f"_p{i}" for i in range(len(columns))]
+    return df.withColumn(out, F.array_sort(F.array_compact(F.array(*found)))).drop(*columns, *found)
+
+
 # Largest value dictionary numbered in one task and shipped whole to every task.
 MAX_BROADCAST_VALUES = 100_000
 

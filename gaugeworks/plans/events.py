@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.timecols import bucket_key, epoch_ms, ms_between
 from gaugeworks.operators.buckets import bucket_spine, gapfilled_histogram
 from gaugeworks.operators.prep import label_encode as encode
-from gaugeworks.operators.prep import one_hot
-from gaugeworks.sources.sinks import EmptyFrame
+from gaugeworks.operators.prep import one_hot, one_hot_sparse, value_dictionary
+from gaugeworks.sources.sinks import EmptyFrame, table_dir
 from gaugeworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -98,6 +98,24 @@ def one_hot_events(spark: SparkSession, root: str,
     return one_hot(df, list(columns))
 
 
+def one_hot_sparse_events(spark: SparkSession, root: str,
+                          columns: tuple[str, ...] = ("component", "method", "ship")) -> DataFrame:
+    """Complex events with their categorical columns as positions in a dictionary of all values, which
+    is kept as the table ``event_values``."""
+    df = events(spark, root).select("event_id", "ts", "ms", *columns)
+    path = table_dir(spark, "event_values", root)
+    value_dictionary(df, list(columns)).write.mode("overwrite").parquet(path)
+    return one_hot_sparse(df, list(columns), spark.read.parquet(path))
+
+
+ONE_HOT_SPARSE_EVENTS_SQL = """
+WITH v AS (SELECT DISTINCT unnest(['component', 'method', 'ship']) AS c, unnest([component, method, ship]) AS value FROM cep_events),
+d AS (SELECT c, value, row_number() OVER (ORDER BY c, value) - 1 AS position FROM v WHERE value IS NOT NULL)
+SELECT e.event_id, e.ts, e.ms, list_sort(list_filter([a.position, b.position, s.position], lambda x: x IS NOT NULL)) AS ones
+FROM cep_events e LEFT JOIN d a ON a.c = 'component' AND a.value = e.component
+LEFT JOIN d b ON b.c = 'method' AND b.value = e.method LEFT JOIN d s ON s.c = 'ship' AND s.value = e.ship"""
+
+
 LABEL_ENCODE_SQL = """
 WITH d AS (SELECT component, CAST(row_number() OVER (ORDER BY component) - 1 AS INTEGER) AS component_index
            FROM (SELECT DISTINCT component FROM cep_events WHERE component IS NOT NULL))

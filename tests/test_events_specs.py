@@ -8,6 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from gaugeworks.operators.prep import one_hot_sparse, value_dictionary
 from gaugeworks.plans import events as ev
 from gaugeworks.plans import specs as sp
 from tests.conftest import assert_matches_sql, data_dir
@@ -15,6 +16,7 @@ from tests.conftest import assert_matches_sql, data_dir
 CASES = [
     (ev.histogram_gapfill, ev.HISTOGRAM_GAPFILL_SQL),
     (ev.label_encode, ev.LABEL_ENCODE_SQL),
+    (ev.one_hot_sparse_events, ev.ONE_HOT_SPARSE_EVENTS_SQL),
     (ev.ship_activity_top, ev.SHIP_ACTIVITY_TOP_SQL),
     (sp.threshold_spec_parse, sp.THRESHOLD_SPEC_PARSE_SQL),
     (sp.duration_parse, sp.DURATION_PARSE_SQL),
@@ -112,3 +114,13 @@ def test_user_queries_match_brute_force(spark, data):
         g = got[k]
         assert g[0] == v[0] and g[2] == v[2]
         assert (g[1] is None and v[1] is None) or math.isclose(g[1], v[1], rel_tol=1e-9)
+
+
+def test_sparse_encoding_has_no_limit_on_values(spark):
+    rows = spark.range(5000).selectExpr("id", "concat('v', id % 2500) AS a", "IF(id % 3 = 0, NULL, id % 7) AS b")
+    values = value_dictionary(rows, ["a", "b"])
+    names = {r.position: (r.column, r.value) for r in values.collect()}
+    assert sorted(names) == list(range(2507)) and [names[i] for i in sorted(names)] == sorted(names.values())
+    unseen = rows.unionByName(spark.createDataFrame([(5000, "new", None)], "id long, a string, b long"))
+    got = {r.id: [names[i] for i in r.ones] for r in one_hot_sparse(unseen, ["a", "b"], values).collect()}
+    assert got == {i: [("a", f"v{i % 2500}")] + [("b", str(i % 7))] * (i % 3 > 0) for i in range(5000)} | {5000: []}
