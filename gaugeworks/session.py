@@ -16,9 +16,9 @@ def build_session(app: str = "gaugeworks", master: str | None = None,
 
     On a cluster leave ``master`` unset and let the launcher choose; the shuffle
     partition count then stays at the cluster's setting unless given here, and
-    AQE coalesces small partitions at run time. Streaming state (de-duplication,
-    open windows, throttle state) lives in RocksDB on local disk rather than on
-    the JVM heap, so it can outgrow executor memory.
+    AQE coalesces small partitions at run time. Streaming state (alert throttling)
+    lives in RocksDB on local disk rather than on the JVM heap, so it can outgrow
+    executor memory.
     """
     builder = SparkSession.builder.appName(app)
     if master:

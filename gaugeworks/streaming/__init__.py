@@ -1,5 +1,5 @@
-"""Structured Streaming jobs: event-time buckets, point detection and alert throttling.
+"""Structured Streaming jobs: event-time buckets, detection and alert throttling.
 
-Each stream has a batch twin over the same rows; a finite run of the stream
-plus the buckets still open at its end equals the twin's result.
+Whatever the order and size of the batches, a stream's tables equal those of one batch over
+the same rows.
 """
