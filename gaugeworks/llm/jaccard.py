@@ -6,6 +6,8 @@ prefixes therefore finds every pair. Relations between sets then save most compa
 
 * In an index list, pairs whose sizes or positions leave too few common shingles are skipped.
 * Each set joins the star of a highly similar set, its centre. Lists then compare centres only.
+* Sets that follow one centre are told apart by the shingles in which they differ from it. Two
+  of them can only link if they share enough of these, which are few and mostly rare.
 * What a member has in common with another set follows from its centre's answer up to the few
   shingles in which the two differ. Only where this leaves the answer open are sets compared.
 """
@@ -217,11 +219,12 @@ def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs.join(side("b", "y"), "b").join(side("a", "x"), "a").select(*pairs.columns, "x", "y")
 
 
-def compare(pairs: DataFrame, sizes: DataFrame, docs: DataFrame) -> DataFrame:
+def compare(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, apart: bool = False) -> DataFrame:
     """The ``pairs`` (a, b, need) of sets with their sizes m and n and the shingles in ``common``.
 
     ``sizes`` has set_id, n_shingles and parity of all sets. Pairs that can't have ``need``
     shingles in common by their parity bits are left out; the others are compared in full.
+    With ``apart``, a column of this name lists the shingles of b alone, then those of a alone.
     """
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,14 +236,18 @@ def compare(pairs: DataFrame, sizes: DataFrame, docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common = []
+            common, differ = [], []
             for x, y in zip(batch.column(4), batch.column(5)):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 short, long = (x, y) if len(x) < len(y) else (y, x)
                 at = np.minimum(np.searchsorted(long, short), len(long) - 1)
                 common.append(int((long[at] == short).sum()))
-            yield pa.record_batch([*batch.columns[:4], pa.array(common, pa.int64())],
-                                  names=["a", "b", "m", "n", "common"])
+                if apart:
+                    differ.append(np.concatenate([np.setdiff1d(y, x, assume_unique=True),
+                                                  np.setdiff1d(x, y, assume_unique=True)]).view(np.int64))
+            found = [*batch.columns[:4], pa.array(common, pa.int64())]
+            yield pa.record_batch(found + [pa.array(differ, pa.list_(pa.int64()))] * apart,
+                                  names=["a", "b", "m", "n", "common"] + ["apart"] * apart)
 
     size = lambda name, to: sizes.select(F.col("set_id").alias(name), F.struct("n_shingles", "parity").alias(to))
     left = pairs.join(size("b", "y"), "b").join(size("a", "x"), "a").select(
@@ -248,7 +255,7 @@ def compare(pairs: DataFrame, sizes: DataFrame, docs: DataFrame) -> DataFrame:
         F.col("x.n_shingles").alias("m"), F.col("y.n_shingles").alias("n"),
         F.col("x.parity").alias("p"), F.col("y.parity").alias("q")).mapInArrow(
         possible, "a long, b long, m long, n long").checkpoint()
-    kind = "a long, b long, m long, n long, common long"
+    kind = "a long, b long, m long, n long, common long" + ", apart array<long>" * apart
     if left.isEmpty():
         return docs.sparkSession.createDataFrame([], kind)
     return _with_both(left, wanted_sets(docs, left), "shingles").mapInArrow(count, kind).checkpoint()
@@ -258,53 +265,127 @@ def _likely_centres(places: DataFrame) -> DataFrame:
     """Pairs (a, b) of each set b with the set that most often is the centre of its lists.
 
     A list's centre for sets of about one size is the one with the largest part of its own
-    prefix in the index: a text that others were made from shares all of it. One pair a set,
-    however many similar sets there are; links that these pairs miss are found between
-    centres afterwards.
+    prefix in the index: a text that others were made from shares all of it. A second pair has
+    the set that this one follows in turn. No more than two pairs a set, however many similar
+    sets there are; links that these miss are found between centres afterwards. The pair has
+    to share two thirds of b, which all links do.
     """
     shared = places.groupBy("set_id").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
     sized = places.join(shared, "set_id").select(
-        "shingle", "set_id", "share", F.floor(F.log("n") / F.log(F.lit(1.25))).alias("band"))
+        "shingle", "set_id", "share", "n", F.floor(F.log("n") / F.log(F.lit(1.25))).alias("band"))
     led = sized.groupBy("shingle", "band").agg(
         F.max_by("set_id", F.struct("share", "set_id")).alias("lead"))
-    return sized.join(led, ["shingle", "band"]).where("lead != set_id").groupBy("set_id", "lead").agg(
-        F.count(F.lit(1)).alias("lists")).groupBy(F.col("set_id").alias("b")).agg(
-        F.max_by("lead", F.struct("lists", "lead")).alias("a")).select(
-        "a", "b", F.lit(None).cast("long").alias("need"))
+    pairs = sized.join(led, ["shingle", "band"]).where("lead != set_id").groupBy("set_id", "lead").agg(
+        F.count(F.lit(1)).alias("lists"), F.first("n").alias("n")).groupBy(F.col("set_id").alias("b")).agg(
+        F.max_by("lead", F.struct("lists", "lead")).alias("a"),
+        F.ceil(2 * F.first("n") / 3).alias("need")).checkpoint()
+    onward = pairs.join(pairs.select(F.col("b").alias("a"), F.col("a").alias("next")), "a").where("next != b")
+    return pairs.select("a", "b", "need").unionByName(onward.select(F.col("next").alias("a"), "b", "need"))
 
 
-def _stars(links: DataFrame) -> DataFrame:
-    """``member``, its ``centre`` and ``slack``, the member's shingles that the centre lacks.
+def _followers(close: DataFrame) -> DataFrame:
+    """The pairs of ``close`` whose b follows a, with ``inner``: whether the two link.
 
-    Centres are sets that follow no other; a member joins the one it shares most with.
+    The inner followers of a centre are its star. Others follow a set that follows none and
+    have no followers of their own.
     """
-    centres = links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_anti")
-    return centres.groupBy(F.col("b").alias("member")).agg(
-        F.max_by("a", "common").alias("centre"), (F.first("n") - F.max("common")).alias("slack"),
-        F.first("n").alias("n"))
+    ids = lambda df, column, name: df.select(F.col(column).alias(name)).distinct()
+    nearest = lambda df: df.groupBy("b").agg(F.max_by(F.struct(*[c for c in df.columns if c != "b"]), F.struct(
+        "common", "a")).alias("best")).select("b", "best.*")
+    links = close.where("inner")
+    star = nearest(links.join(ids(links, "b", "a"), "a", "left_anti")).checkpoint()
+    near = close.where("NOT inner").join(ids(star, "b", "b"), "b", "left_anti").join(
+        ids(star, "a", "b"), "b", "left_anti").join(ids(star, "b", "a"), "a", "left_anti").checkpoint()
+    # Where none of a group links with another, those that most follow lead it.
+    led = near.groupBy("a").count().join(ids(star, "a", "a").withColumn("star", F.lit(True)), "a", "left")
+    rank = led.select("a", F.struct(F.coalesce("star", F.lit(False)), "count", "a").alias("rank"))
+    up = near.join(rank, "a").join(rank.select(F.col("a").alias("b"), F.col("rank").alias("own")), "b", "left").where(
+        "own IS NULL OR rank > own").drop("rank", "own").checkpoint()
+    return star.unionByName(nearest(up.join(ids(up, "b", "a"), "a", "left_anti")))
+
+
+def _differences(followers: DataFrame) -> DataFrame:
+    """How the centres and their followers differ from their group's usual set, which has what
+    over half of the group has.
+
+    Columns: centre, set_id, m (the usual set's size), added and lacking (sorted shingles).
+    A centre that has oddities of its own would seem to differ from all its followers alike.
+    """
+    group = followers.groupBy("a").agg((F.count(F.lit(1)) + 1).alias("sets"))
+    parted = followers.select("a", "b", "m", F.expr("slice(apart, 1, cast(n - common as int))").alias("more"),
+                              F.expr("slice(apart, cast(n - common + 1 as int), cast(m - common as int))").alias("less"))
+    most = lambda side: parted.select("a", F.explode(side).alias("shingle")).groupBy("a", "shingle").count().join(
+        group, "a").where("2 * count > sets").groupBy("a").agg(F.collect_list("shingle").alias(f"most_{side}"))
+    usual = group.select("a").join(most("more"), "a", "left").join(most("less"), "a", "left")
+    none = F.array().cast("array<long>")
+    centres = followers.groupBy("a").agg(F.first("m").alias("m")).select(
+        "a", F.col("a").alias("b"), "m", none.alias("more"), none.alias("less"))
+    return parted.unionByName(centres).join(usual, "a").withColumns(
+        {c: F.coalesce(c, none) for c in ("most_more", "most_less")}).select(
+        F.col("a").alias("centre"), F.col("b").alias("set_id"),
+        (F.col("m") + F.size("most_more") - F.size("most_less")).alias("m"),
+        F.expr("array_sort(concat(array_except(more, most_more), array_except(most_less, less)))").alias("added"),
+        F.expr("array_sort(concat(array_except(less, most_less), array_except(most_more, more)))").alias("lacking"))
+
+
+def _follower_pairs(followers: DataFrame) -> DataFrame:
+    """Pairs (a, b) that join all sets which follow one centre and link, in any number of steps.
+
+    A set that lacks d of the usual set's m shingles and adds e has the weight 5 d + 4 e. Two
+    sets link if their weights together are m + 9 k at most, where k counts the differences
+    that they share. With k = 0 both then link with the lightest set too, so pairs with that
+    one are enough. All other links have a k of over a ninth of what either weighs more than
+    the lightest; so one of the first differences of each, added shingles first, is shared.
+    """
+    weighed = _differences(followers).select("*", (5 * F.size("lacking") + 4 * F.size("added")).alias("weight"))
+    lightest = weighed.groupBy("centre").agg(F.min(F.struct("weight", "set_id")).alias("light"))
+    placed = weighed.join(lightest, "centre").select(
+        "centre", "set_id", "m", "weight", "light", (F.col("weight") + F.col("light.weight") <= F.col("m")).alias("inner"),
+        F.concat("added", "lacking").alias("apart")).withColumn("q", F.size("apart")).checkpoint()
+    direct = placed.where("inner AND light.set_id != set_id AND light.set_id != centre").select(
+        F.col("light.set_id").alias("a"), F.col("set_id").alias("b"))
+    few, many = "q - (weight - light.weight) div 9", "q + 1 - (weight + light.weight - m + 8) div 9"
+    keys = placed.select("*", F.posexplode(F.expr(
+        f"slice(apart, 1, cast(greatest(0, if(inner, {few}, {many})) as int))")).alias("position", "shingle")).select(
+        "centre", "shingle", "set_id", "m", "inner", "weight", F.expr("q - position").alias("rest"),
+        F.expr(f"position < {few}").alias("early")).checkpoint()
+    outer = keys.where("NOT inner")
+    enough_left = "x.centre = y.centre AND x.shingle = y.shingle AND " \
+                  "x.m + 9 * least(x.rest, y.rest) >= x.weight + y.weight"
+    inside = keys.where("inner").alias("x").join(outer.alias("y"), F.expr(enough_left))
+    outside = outer.where("early").alias("x").join(
+        outer.where("early").alias("y"), F.expr(enough_left + " AND x.set_id < y.set_id"))
+    both = lambda df: df.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    return direct.unionByName(both(inside)).unionByName(both(outside)).distinct().withColumn(
+        "need", F.lit(None).cast("long"))
 
 
-def _open_pairs(places: DataFrame, stars: DataFrame, labels: DataFrame) -> DataFrame:
+def _open_pairs(places: DataFrame, followers: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of centres (a, b) that share an index list but are in different components so far,
     and the shingles they ``need`` in common for two of their members to link.
 
-    A list is left out if one component has it all, and a pair if sizes or positions in the
-    list leave its members too few shingles in common.
+    A list is left out if one component or the followers of one centre have it all, and a pair
+    if both follow one centre, or if sizes or positions in the list leave its members too few
+    shingles in common.
     """
-    known = stars.select(F.col("member").alias("set_id"), "centre", "slack").join(
-        labels.select(F.col("node").alias("set_id"), "label"), "set_id", "right")
+    known = followers.select(
+        F.col("b").alias("set_id"), F.col("a").alias("hub"), F.when(F.col("inner"), F.col("a")).alias("centre"),
+        F.when(F.col("inner"), F.col("n") - F.col("common")).alias("slack")).join(
+        labels.select(F.col("node").alias("set_id"), "label"), "set_id", "full")
     placed = places.join(known, "set_id", "left").select(
         "shingle", "n", "position", F.coalesce("centre", "set_id").alias("centre"),
+        F.coalesce("hub", "set_id").alias("hub"),
         F.coalesce("label", "set_id").alias("label"), F.coalesce("slack", F.lit(0)).alias("slack"))
     per_centre = placed.groupBy("shingle", "centre").agg(
-        F.first("label").alias("label"), F.min("n").alias("low"), F.max("n").alias("high"),
+        F.first("label").alias("label"), F.first("hub").alias("hub"), F.min("n").alias("low"), F.max("n").alias("high"),
         F.max("slack").alias("slack"),
         F.max("position").alias("before"), F.max(F.col("n") - F.col("position")).alias("after"))
     mixed = per_centre.groupBy("shingle").agg(
-        F.min("label").alias("one"), F.max("label").alias("other")).where("one < other").select("shingle")
+        F.min("label").alias("one"), F.max("label").alias("other"), F.min("hub").alias("hub"),
+        F.max("hub").alias("far")).where("one < other AND hub < far").select("shingle")
     mine = per_centre.join(mixed, "shingle", "left_semi")
     return mine.alias("x").join(mine.alias("y"), F.expr("""
-        x.shingle = y.shingle AND x.centre < y.centre AND x.label != y.label
+        x.shingle = y.shingle AND x.centre < y.centre AND x.label != y.label AND x.hub != y.hub
         AND 5 * x.high >= 4 * y.low AND 5 * y.high >= 4 * x.low
         AND 9 * (least(x.before, y.before) + least(x.after, y.after)) >= 4 * (x.low + y.low)""")).select(
         F.col("x.centre").alias("a"), F.col("y.centre").alias("b"),
@@ -353,9 +434,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sizes = found.where("n_shingles > 0").select("set_id", "n_shingles", "parity").dropDuplicates(
         ["set_id"]).checkpoint()
     linked = enough(F.col("common"), F.col("m"), F.col("n"))
-    links = compare(_likely_centres(places), sizes, docs).where(linked)
-    stars = _stars(links).checkpoint()
-    between = compare(_open_pairs(places, stars, components(links)), sizes, docs)
+    close = compare(_likely_centres(places), sizes, docs, apart=True).withColumn("inner", linked)
+    followers = _followers(close).checkpoint()
+    stars = followers.where("inner").select(
+        F.col("b").alias("member"), F.col("a").alias("centre"), (F.col("n") - F.col("common")).alias("slack"), "n")
+    links = close.where("inner").drop("apart", "inner")
+    between = compare(_open_pairs(places, followers, components(links)).unionByName(
+        _follower_pairs(followers)), sizes, docs)
     links = links.unionByName(between.where(linked))
     labels = components(links)
     rest = compare(_member_pairs(between, stars, labels), sizes, docs).where(linked)

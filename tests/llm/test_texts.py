@@ -56,6 +56,25 @@ def test_similar_groups_match_all_pairs(docs, nothing, texts):
     assert jaccard.similar_groups(nothing).count() == 0
 
 
+def test_similar_groups_of_many_edited_copies(spark):
+    """Copies with one to eight edits each, many of them alike: most links aren't with one centre."""
+    rng = random.Random(3)
+    texts = {}
+    for size in (90, 200):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        edits = [(rng.randrange(size), rng.choice(("", "new", "new words", "other"))) for _ in range(12)]
+        for _ in range(110):
+            words = list(base)
+            for at, word in rng.sample(edits, rng.randint(1, 3)) + [
+                    (rng.randrange(size), f"x{rng.randrange(10**6)}") for _ in range(rng.randint(0, 5))]:
+                words[at] = word
+            texts[len(texts)] = " ".join(words[:size - rng.choice((0, 0, 0, 5, 9))])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    want = similar(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()} == want
+    assert 2 < len({v[1] for v in want.values()}) < 150
+
+
 def test_quality_counts_and_verdicts(docs, nothing, texts):
     got = {r.doc_id: r for r in quality.clean_lines(docs).collect()}
     for i, t in texts.items():
