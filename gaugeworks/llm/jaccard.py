@@ -268,7 +268,7 @@ def _likely_centres(places: DataFrame) -> DataFrame:
     prefix in the index: a text that others were made from shares all of it. A second pair has
     the set that this one follows in turn. No more than two pairs a set, however many similar
     sets there are; links that these miss are found between centres afterwards. The pair has
-    to share two thirds of b, which all links do.
+    to share four fifths of b, which all links do.
     """
     shared = places.groupBy("set_id").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
     sized = places.join(shared, "set_id").select(
@@ -278,7 +278,7 @@ def _likely_centres(places: DataFrame) -> DataFrame:
     pairs = sized.join(led, ["shingle", "band"]).where("lead != set_id").groupBy("set_id", "lead").agg(
         F.count(F.lit(1)).alias("lists"), F.first("n").alias("n")).groupBy(F.col("set_id").alias("b")).agg(
         F.max_by("lead", F.struct("lists", "lead")).alias("a"),
-        F.ceil(2 * F.first("n") / 3).alias("need")).checkpoint()
+        F.ceil(4 * F.first("n") / 5).alias("need")).checkpoint()
     onward = pairs.join(pairs.select(F.col("b").alias("a"), F.col("a").alias("next")), "a").where("next != b")
     return pairs.select("a", "b", "need").unionByName(onward.select(F.col("next").alias("a"), "b", "need"))
 
