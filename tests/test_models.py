@@ -206,3 +206,19 @@ def test_within_radius_equals_direct_formula_at_the_boundary():
                     rng.normal(50.0, 30.0, (40, 11))])
     direct = ((xq[:, None, :] - xm[None, :, :]) ** 2).sum(axis=2) <= 0.81
     assert (cl._within(xq, xm, 0.81) == direct).all()
+
+
+def test_points_that_no_query_visits_stay_where_they_are(spark):
+    # made-up points: a crowd that needs no comparison, and a pair far from it
+    pts = [(i, 0.1, 0.1) for i in range(500)] + [(500, 20.0, 20.0), (501, 20.1, 20.1)]
+    cells = cl._cells(spark.createDataFrame(pts, "_id long, a double, b double"), ["a", "b"], 0.9)
+    queries = cl._around(cells.where("_id >= 500"))
+    moved = cl._neighbourhoods(cells, ["a", "b"], cl._block_plan(cells, 50, queries), queries)
+    assert sorted((r._id, r._q) for r in moved.collect()) == [(500, False), (500, True), (501, False), (501, True)]
+
+
+def test_long_chains_of_groups_get_their_smallest_number(spark):
+    pairs = spark.range(3000).selectExpr("id + 7 AS _from", "id + 8 AS _to").unionByName(
+        spark.createDataFrame([(9001, 9000)], "_from long, _to long"))
+    low = {r._l: r._low for r in cl._lowest(pairs).collect()}
+    assert low == {i: 7 for i in range(7, 3008)} | {9000: 9000, 9001: 9000}
