@@ -222,3 +222,11 @@ def test_long_chains_of_groups_get_their_smallest_number(spark):
         spark.createDataFrame([(9001, 9000)], "_from long, _to long"))
     low = {r._l: r._low for r in cl._lowest(pairs).collect()}
     assert low == {i: 7 for i in range(7, 3008)} | {9000: 9000, 9001: 9000}
+
+
+def test_distances_equal_the_direct_formula_for_near_and_equal_points():
+    x = np.random.default_rng(3).normal(5.0, 2.0, (60, 11))
+    y = np.vstack([x, x + 1e-9, x + 0.5])
+    direct = np.sqrt(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2))
+    for rows, got in cl._distances(x, y, cells=1000):
+        assert np.allclose(got, direct[rows], rtol=1e-9, atol=0)
