@@ -19,13 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.components import components
 from gaugeworks.llm.corpus import binary_array, documents, steps, stored
 from gaugeworks.llm.words import split_words, window_hashes
-from gaugeworks.session import ensure_checkpoint_dir
 
 SHINGLE = 5
 # Shingles in over one of so many sets' places go last in the order; at most as many exist.
@@ -250,15 +249,16 @@ def compare(pairs: DataFrame, sizes: DataFrame, docs: DataFrame, apart: bool = F
                                   names=["a", "b", "m", "n", "common"] + ["apart"] * apart)
 
     size = lambda name, to: sizes.select(F.col("set_id").alias(name), F.struct("n_shingles", "parity").alias(to))
-    left = pairs.join(size("b", "y"), "b").join(size("a", "x"), "a").select(
+    left = stored(pairs, "pairs").join(size("b", "y"), "b").join(size("a", "x"), "a").select(
         "a", "b", F.coalesce("need", F.ceil(4 * (F.col("x.n_shingles") + F.col("y.n_shingles")) / 9)).alias("need"),
         F.col("x.n_shingles").alias("m"), F.col("y.n_shingles").alias("n"),
         F.col("x.parity").alias("p"), F.col("y.parity").alias("q")).mapInArrow(
-        possible, "a long, b long, m long, n long").checkpoint()
+        possible, "a long, b long, m long, n long")
+    left = stored(left, "possible-pairs")
     kind = "a long, b long, m long, n long, common long" + ", apart array<long>" * apart
     if left.isEmpty():
         return docs.sparkSession.createDataFrame([], kind)
-    return _with_both(left, wanted_sets(docs, left), "shingles").mapInArrow(count, kind).checkpoint()
+    return stored(_with_both(left, wanted_sets(docs, left), "shingles").mapInArrow(count, kind), "compared-pairs")
 
 
 def _likely_centres(places: DataFrame) -> DataFrame:
@@ -270,15 +270,14 @@ def _likely_centres(places: DataFrame) -> DataFrame:
     sets there are; links that these miss are found between centres afterwards. The pair has
     to share four fifths of b, which all links do.
     """
-    shared = places.groupBy("set_id").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
-    sized = places.join(shared, "set_id").select(
-        "shingle", "set_id", "share", "n", F.floor(F.log("n") / F.log(F.lit(1.25))).alias("band"))
-    led = sized.groupBy("shingle", "band").agg(
-        F.max_by("set_id", F.struct("share", "set_id")).alias("lead"))
-    pairs = sized.join(led, ["shingle", "band"]).where("lead != set_id").groupBy("set_id", "lead").agg(
+    sized = places.select(
+        "shingle", "set_id", "n", (F.count(F.lit(1)).over(Window.partitionBy("set_id")) / F.col("n")).alias("share"),
+        F.floor(F.log("n") / F.log(F.lit(1.25))).alias("band"))
+    led = F.max_by("set_id", F.struct("share", "set_id")).over(Window.partitionBy("shingle", "band"))
+    pairs = stored(sized.select("set_id", "n", led.alias("lead")).where("lead != set_id").groupBy("set_id", "lead").agg(
         F.count(F.lit(1)).alias("lists"), F.first("n").alias("n")).groupBy(F.col("set_id").alias("b")).agg(
         F.max_by("lead", F.struct("lists", "lead")).alias("a"),
-        F.ceil(4 * F.first("n") / 5).alias("need")).checkpoint()
+        F.ceil(4 * F.first("n") / 5).alias("need")), "likely-centres")
     onward = pairs.join(pairs.select(F.col("b").alias("a"), F.col("a").alias("next")), "a").where("next != b")
     return pairs.select("a", "b", "need").unionByName(onward.select(F.col("next").alias("a"), "b", "need"))
 
@@ -293,14 +292,14 @@ def _followers(close: DataFrame) -> DataFrame:
     nearest = lambda df: df.groupBy("b").agg(F.max_by(F.struct(*[c for c in df.columns if c != "b"]), F.struct(
         "common", "a")).alias("best")).select("b", "best.*")
     links = close.where("inner")
-    star = nearest(links.join(ids(links, "b", "a"), "a", "left_anti")).checkpoint()
-    near = close.where("NOT inner").join(ids(star, "b", "b"), "b", "left_anti").join(
-        ids(star, "a", "b"), "b", "left_anti").join(ids(star, "b", "a"), "a", "left_anti").checkpoint()
+    star = stored(nearest(links.join(ids(links, "b", "a"), "a", "left_anti")), "stars")
+    near = stored(close.where("NOT inner").join(ids(star, "b", "b"), "b", "left_anti").join(
+        ids(star, "a", "b"), "b", "left_anti").join(ids(star, "b", "a"), "a", "left_anti"), "near-sets")
     # Where none of a group links with another, those that most follow lead it.
     led = near.groupBy("a").count().join(ids(star, "a", "a").withColumn("star", F.lit(True)), "a", "left")
     rank = led.select("a", F.struct(F.coalesce("star", F.lit(False)), "count", "a").alias("rank"))
-    up = near.join(rank, "a").join(rank.select(F.col("a").alias("b"), F.col("rank").alias("own")), "b", "left").where(
-        "own IS NULL OR rank > own").drop("rank", "own").checkpoint()
+    up = stored(near.join(rank, "a").join(rank.select(F.col("a").alias("b"), F.col("rank").alias("own")), "b", "left").where(
+        "own IS NULL OR rank > own").drop("rank", "own"), "near-centres")
     return star.unionByName(nearest(up.join(ids(up, "b", "a"), "a", "left_anti")))
 
 
@@ -314,8 +313,8 @@ def _differences(followers: DataFrame) -> DataFrame:
     group = followers.groupBy("a").agg((F.count(F.lit(1)) + 1).alias("sets"))
     parted = followers.select("a", "b", "m", F.expr("slice(apart, 1, cast(n - common as int))").alias("more"),
                               F.expr("slice(apart, cast(n - common + 1 as int), cast(m - common as int))").alias("less"))
-    most = lambda side: parted.select("a", F.explode(side).alias("shingle")).groupBy("a", "shingle").count().join(
-        group, "a").where("2 * count > sets").groupBy("a").agg(F.collect_list("shingle").alias(f"most_{side}"))
+    most = lambda side: parted.select("a", F.explode(side).alias("shingle")).groupBy("a", "shingle").count().where(
+        "count > 1").join(group, "a").where("2 * count > sets").groupBy("a").agg(F.collect_list("shingle").alias(f"most_{side}"))
     usual = group.select("a").join(most("more"), "a", "left").join(most("less"), "a", "left")
     none = F.array().cast("array<long>")
     centres = followers.groupBy("a").agg(F.first("m").alias("m")).select(
@@ -339,16 +338,16 @@ def _follower_pairs(followers: DataFrame) -> DataFrame:
     """
     weighed = _differences(followers).select("*", (5 * F.size("lacking") + 4 * F.size("added")).alias("weight"))
     lightest = weighed.groupBy("centre").agg(F.min(F.struct("weight", "set_id")).alias("light"))
-    placed = weighed.join(lightest, "centre").select(
+    placed = stored(weighed.join(lightest, "centre").select(
         "centre", "set_id", "m", "weight", "light", (F.col("weight") + F.col("light.weight") <= F.col("m")).alias("inner"),
-        F.concat("added", "lacking").alias("apart")).withColumn("q", F.size("apart")).checkpoint()
+        F.concat("added", "lacking").alias("apart")).withColumn("q", F.size("apart")), "weighed-sets")
     direct = placed.where("inner AND light.set_id != set_id AND light.set_id != centre").select(
         F.col("light.set_id").alias("a"), F.col("set_id").alias("b"))
     few, many = "q - (weight - light.weight) div 9", "q + 1 - (weight + light.weight - m + 8) div 9"
-    keys = placed.select("*", F.posexplode(F.expr(
+    keys = stored(placed.select("*", F.posexplode(F.expr(
         f"slice(apart, 1, cast(greatest(0, if(inner, {few}, {many})) as int))")).alias("position", "shingle")).select(
         "centre", "shingle", "set_id", "m", "inner", "weight", F.expr("q - position").alias("rest"),
-        F.expr(f"position < {few}").alias("early")).checkpoint()
+        F.expr(f"position < {few}").alias("early")), "differences")
     outer = keys.where("NOT inner")
     enough_left = "x.centre = y.centre AND x.shingle = y.shingle AND " \
                   "x.m + 9 * least(x.rest, y.rest) >= x.weight + y.weight"
@@ -376,14 +375,15 @@ def _open_pairs(places: DataFrame, followers: DataFrame, labels: DataFrame) -> D
         "shingle", "n", "position", F.coalesce("centre", "set_id").alias("centre"),
         F.coalesce("hub", "set_id").alias("hub"),
         F.coalesce("label", "set_id").alias("label"), F.coalesce("slack", F.lit(0)).alias("slack"))
-    per_centre = placed.groupBy("shingle", "centre").agg(
+    # Whole lists move once; most of them are dropped where they arrive.
+    per_centre = placed.repartition("shingle").groupBy("shingle", "centre").agg(
         F.first("label").alias("label"), F.first("hub").alias("hub"), F.min("n").alias("low"), F.max("n").alias("high"),
         F.max("slack").alias("slack"),
         F.max("position").alias("before"), F.max(F.col("n") - F.col("position")).alias("after"))
-    mixed = per_centre.groupBy("shingle").agg(
-        F.min("label").alias("one"), F.max("label").alias("other"), F.min("hub").alias("hub"),
-        F.max("hub").alias("far")).where("one < other AND hub < far").select("shingle")
-    mine = per_centre.join(mixed, "shingle", "left_semi")
+    whole = Window.partitionBy("shingle")
+    varied = lambda column: F.min(column).over(whole) < F.max(column).over(whole)
+    mine = stored(per_centre.withColumn("mixed", varied("label") & varied("hub")).where("mixed").drop("mixed"),
+                  "mixed-lists")
     return mine.alias("x").join(mine.alias("y"), F.expr("""
         x.shingle = y.shingle AND x.centre < y.centre AND x.label != y.label AND x.hub != y.hub
         AND 5 * x.high >= 4 * y.low AND 5 * y.high >= 4 * x.low
@@ -428,19 +428,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     empty sets and link with nothing. Rows with equal sets are one group, repeated rows too.
     A null doc_id is only a group's name if the group has no other.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     found = stored(document_sets(docs), "document-sets")
     places = stored(index_places(docs, common_shingles(found)), "index-places")
-    sizes = found.where("n_shingles > 0").select("set_id", "n_shingles", "parity").dropDuplicates(
-        ["set_id"]).checkpoint()
+    sizes = stored(found.where("n_shingles > 0").select("set_id", "n_shingles", "parity").dropDuplicates(
+        ["set_id"]), "set-sizes")
     linked = enough(F.col("common"), F.col("m"), F.col("n"))
     close = compare(_likely_centres(places), sizes, docs, apart=True).withColumn("inner", linked)
-    followers = _followers(close).checkpoint()
+    followers = stored(_followers(close.drop("apart")), "followers")
+    # A centre and its only follower have been compared already.
+    several = followers.groupBy("a").count().where("count > 1").select("a")
+    differing = stored(followers.join(several, "a").join(close.select("a", "b", "apart"), ["a", "b"]),
+                       "follower-differences")
     stars = followers.where("inner").select(
         F.col("b").alias("member"), F.col("a").alias("centre"), (F.col("n") - F.col("common")).alias("slack"), "n")
     links = close.where("inner").drop("apart", "inner")
     between = compare(_open_pairs(places, followers, components(links)).unionByName(
-        _follower_pairs(followers)), sizes, docs)
+        _follower_pairs(differing)), sizes, docs)
     links = links.unionByName(between.where(linked))
     labels = components(links)
     rest = compare(_member_pairs(between, stars, labels), sizes, docs).where(linked)

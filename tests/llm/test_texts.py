@@ -75,6 +75,22 @@ def test_similar_groups_of_many_edited_copies(spark):
     assert 2 < len({v[1] for v in want.values()}) < 150
 
 
+def test_similar_groups_of_a_small_table_take_few_stages(spark):
+    """Each stage writes files for every partition, however few rows there are."""
+    words = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join(words[:30 + i % 3] + [f"x{i // 3}"] * 3 + words[31:]) for i in range(9)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    spark.sparkContext.setJobGroup("similar", "small table")
+    try:
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = {s for j in status.getJobIdsForGroup("similar") for s in status.getJobInfo(j).stageIds}
+    assert got == similar(texts)
+    assert 0 < len(stages) < 220, len(stages)
+
+
 def test_quality_counts_and_verdicts(docs, nothing, texts):
     got = {r.doc_id: r for r in quality.clean_lines(docs).collect()}
     for i, t in texts.items():
