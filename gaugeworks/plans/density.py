@@ -23,6 +23,7 @@ from gaugeworks.streaming.runner import read_output, run_available, stream_table
 FIRST_DAY_ENDS = 1772474400000
 RADIUS, MIN_POINTS = 0.9, 10
 CELL = ["g0", "g1", "g2"]
+FEW = 64
 
 
 def grid_axes(points: DataFrame) -> list[list[float]]:
@@ -57,19 +58,34 @@ def save_dense_points(spark: SparkSession, root: str, name: str, until_ms: int)
     return save_model(spark, root, "dense_points", name, FEATURES, save)
 
 
+def few_of_each_cell(points: DataFrame) -> DataFrame:
+    """About FEW of the ``points`` of each cell, all of them where there are no more."""
+    parts = points.groupBy(*CELL).agg(F.ceil(F.count(F.lit(1)) / FEW).alias("parts"))
+    return points.join(parts, CELL).where(F.pmod(F.xxhash64("point"), "parts") == 0).drop("parts")
+
+
 def far_from_dense(rows: DataFrame, path: str) -> DataFrame:
-    """Rows of raw features that have no dense point of the saved model within the radius."""
+    """Rows of raw features that have no dense point of the saved model within the radius.
+
+    All rows are compared with a few points of each cell around them. Most have one of these
+    within the radius, which settles them; only the others are compared with all points.
+    """
     spark = rows.sparkSession
-    scaled = zscore_apply(rows, spark.read.parquet(f"{path}/scaling"), FEATURES)
+    ensure_checkpoint_dir(spark)
+    scaling = spark.read.parquet(f"{path}/scaling")
     axes = [r.weights for r in spark.read.parquet(f"{path}/axes").orderBy("axis").collect()]
     points = spark.read.parquet(f"{path}/points").select(*CELL, F.struct(*FEATURES).alias("point"))
-    around = scaled.select(*IDS, *FEATURES, *cell_columns(axes))
-    for g in CELL:
-        around = around.withColumn(g, F.explode(F.sequence(F.col(g) - 1, F.col(g) + 1)))
     distance = sum((F.col(f) - F.col(f"point.{f}")) ** 2 for f in FEATURES)
-    same_cell = [around[g] == points[g] for g in CELL]
-    near = around.join(points, [*same_cell, distance <= RADIUS**2], "left_semi").select(*IDS).distinct()
-    return rows.join(near, IDS, "left_anti")
+
+    def without_near(rows: DataFrame, points: DataFrame) -> DataFrame:
+        around = zscore_apply(rows, scaling, FEATURES).select(*IDS, *FEATURES, *cell_columns(axes))
+        for g in CELL:
+            around = around.withColumn(g, F.explode(F.sequence(F.col(g) - 1, F.col(g) + 1)))
+        same_cell = [around[g] == points[g] for g in CELL]
+        near = around.join(points, [*same_cell, distance <= RADIUS**2], "left_semi").select(*IDS).distinct()
+        return rows.join(near, IDS, "left_anti")
+
+    return without_near(without_near(rows, few_of_each_cell(points)).checkpoint(), points)
 
 
 def stream_density_detection(spark: SparkSession, root: str, name: str = "first_day", out: str | None = None,

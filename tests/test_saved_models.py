@@ -41,6 +41,14 @@ def test_streamed_minutes_far_from_dense_points(spark, data, tmp_path):
     assert len(core) and far.any() and not far.all()
 
 
+def test_crowded_cells_give_few_points(spark):
+    cell = F.when(F.col("id") < 5000, 0).otherwise(F.col("id"))
+    points = spark.range(5020).select(cell.alias("g0"), cell.alias("g1"), cell.alias("g2"), F.struct("id").alias("point"))
+    few = {r.g0: r["count"] for r in density.few_of_each_cell(points).groupBy("g0").count().collect()}
+    assert few.keys() == {0, *range(5000, 5020)}  # no cell is left out
+    assert 20 < few[0] < 130 and {few[g] for g in range(5000, 5020)} == {1}
+
+
 def test_softmax_reaches_its_optimum(spark):
     rng = np.random.default_rng(1)
     rows = [(i, float(x), float(y), int(rng.choice([-1, 2, 5], p=[0.5, 0.3, 0.2]) if x < 0.5 else 5), i % 5 > 0)
