@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.operators import cluster as cl
 from gaugeworks.plans import models as md
@@ -117,6 +118,19 @@ def test_dbscan_on_small_planted_groups(spark):
     assert {out[(f"h{i}", i)] for i in range(12)} == {1}
 
 
+def test_clustering_scores_read_the_labels_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        read.add(1)
+        return x
+
+    labels = spark.range(20).select((F.col("id") % 2).cast("string").alias("host"),
+                                    F.udf(seen, "long")(F.col("id") % 3).alias("label"))
+    assert md.clustering_scores(labels, "host", "label").first().homogeneity < 1
+    assert read.value == 20
+
+
 def test_cluster_quality_formulas(spark):
     root = data_dir("odd")
     labels = md.dbscan_clusters(spark, root)
