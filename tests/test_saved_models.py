@@ -66,6 +66,17 @@ def test_softmax_reaches_its_optimum(spark):
     assert (alone.probabilities, alone.prediction) == ([1.0], 2)
 
 
+def test_softmax_of_nearly_separate_groups(spark):
+    rng = np.random.default_rng(3)
+    x = rng.uniform(0, 3, (900, 2))
+    label = np.clip(x[:, 0] + 0.3 * x[:, 1] + rng.normal(0, 0.002, 900), 0.5, 3.4).astype(int)
+    data = spark.createDataFrame([(*map(float, r), int(k)) for r, k in zip(x, label)], "x double, y double, label int").coalesce(1)
+    _, classes, out = softmax_regression(data, ["x", "y"], F.lit(True))
+    p = np.array([r.probabilities for r in out.collect()])
+    slope = np.column_stack([np.ones(900), x]).T @ (p - (label[:, None] == classes)) / 900
+    assert np.abs(slope).max() < 1e-10  # gradient steps alone end far earlier
+
+
 def test_least_squares_with_large_and_small_columns(spark):
     rng = np.random.default_rng(2)
     x = rng.normal([3e9, 0.001, 7], [1e6, 1e-5, 2], (300, 3))
