@@ -20,6 +20,7 @@ LINEAR = 4096
 # Tokens that one task gathers before it packs them; at most one sequence of each such
 # lot is left with room.
 LOT_TOKENS = 4_000_000
+PIECES = 256  # whose ids a task copies and hands on together
 
 
 def balanced_sequences(sizes: np.ndarray, capacity: int = SEQUENCE, linear: int = LINEAR
@@ -98,10 +99,10 @@ def pack_documents(docs: DataFrame, model: bytes, end_id: int = 0, capacity: int
             doc_ids = pa.concat_arrays([x[0] for x in lot])
             ids = np.concatenate([x[1] for x in lot])
             ends = np.append(0, np.cumsum(np.concatenate([np.diff(x[2]) for x in lot])))
-            rows = _pack_lot(ids, ends, capacity)
             lot.clear()
-            for at in range(0, len(rows), 4096):
-                doc, start, length, seq, offset = rows[at:at + 4096].T
+            rows = _pack_lot(ids, ends, capacity)
+            for at in range(0, len(rows), PIECES):
+                doc, start, length, seq, offset = rows[at:at + PIECES].T
                 cut = ragged(ids, ends[doc] + start, length)
                 yield pa.record_batch(
                     [doc_ids.take(pa.array(doc)), pa.array(start), pa.array(length),
