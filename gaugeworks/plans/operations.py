@@ -14,7 +14,7 @@ from gaugeworks.operators import cluster as cl
 from gaugeworks.operators.families import SYSTEM, label_families
 from gaugeworks.operators.points import crossings
 from gaugeworks.operators.prep import category_values
-from gaugeworks.operators.series import running_sums
+from gaugeworks.operators.series import running_sums, spread
 from gaugeworks.plans.events import complete_events
 from gaugeworks.plans.frames import HOUR
 from gaugeworks.plans.streams import TEN_SECONDS
@@ -163,14 +163,16 @@ def detection_replay(spark: SparkSession, root: str) -> DataFrame:
     minutes over the last quarter of an hour, and whether it holds once all rows are there.
 
     A bucket is seen by at most eight cycles. Its rows are summed by the first cycle that sees
-    them, and only these sums are repeated for the later ones.
+    them, and only these sums are repeated for the later ones. All of this happens where the rows
+    of a host and bucket lie together, so the rows are shuffled once.
     """
     docs = metric_docs(spark, root)
     rows = label_families(docs.where(F.col("host").isNotNull()), SYSTEM, restrict=True)
     arrived = F.greatest(F.unix_micros("ts"), F.unix_micros("ingest_ts"))
-    rows = unique_docs(rows.select("doc_id", "metric", "host", "field", "value",
-                                   bucket_key(epoch_ms("ts"), TEN_SECONDS).alias("key"),
-                                   (F.ceil(arrived / (CYCLE_MS * 1000)) * CYCLE_MS).alias("seen")))
+    rows = rows.select("doc_id", "metric", "host", "field", "value",
+                       bucket_key(epoch_ms("ts"), TEN_SECONDS).alias("key"),
+                       (F.ceil(arrived / (CYCLE_MS * 1000)) * CYCLE_MS).alias("seen"))
+    rows = unique_docs(spread(rows, docs.count(), "host", "key"))
     last = F.floor((F.col("key") + LOOK_BACK_MS) / CYCLE_MS) * CYCLE_MS
     seen = F.when(F.col("seen") <= last, F.col("seen"))
     sums = rows.groupBy("host", "field", "key", seen.alias("seen")).agg(

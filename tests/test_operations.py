@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeworks.operators import series
 from gaugeworks.operators.series import running_sums
 from gaugeworks.plans import combine, operations as op
 from gaugeworks.sources.sinks import read_anomalies, table_dir
@@ -40,6 +41,15 @@ def test_running_sums_over_partitions(spark):
     assert {r.at: r.n for r in got} == want and len(got) == len(rows)
 
 
+def test_replay_gives_a_task_no_more_rows_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 500)
+    root = data_dir("odd")
+    rows = metric_docs(spark, root).count()
+    got = op.detection_replay(spark, root)
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString() and rows > 8 * 500
+    assert_matches_sql(got, root, op.DETECTION_REPLAY_SQL)
+
+
 def made_tables(spark, folder: str) -> tuple[dict, dict]:
     """A roster of two racks and samples of their hosts, with long pauses, at whole minutes."""
     rng = random.Random(7)
