@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.text import topology_index
 from gaugeworks.functions.timecols import ms_between
 from gaugeworks.operators.filters import missing_columns, null_counts
-from gaugeworks.operators.series import chunked_lag, exact_median
+from gaugeworks.operators.series import counted_median, gap_counts
+from gaugeworks.plans.frames import HOUR
 from gaugeworks.sources import responses, roster
 from gaugeworks.sources.sinks import table_dir
 from gaugeworks.sources.tables import metric_docs, read_table, unique_docs
@@ -207,22 +208,16 @@ def sampling_gap_check(spark: SparkSession, root: str, bucket_ms: int = 10_000)
     """Median gap between distinct sample times per series; too coarse when above
     the bucket width.
 
-    Consecutive times come from a chunked lag, so a long series is spread over
-    many tasks; the exact median comes from a histogram of each series' gaps.
+    Gaps are counted within six hours of a series at a time, so a long series is spread over
+    many tasks; the exact median comes from these counts.
     """
     docs = metric_docs(spark, root).where(F.col("host").isNotNull())
-    times = docs.select(*SERIES, F.unix_micros("ts").alias("us")).distinct()
-    times = times.withColumn("_ms", F.floor(F.col("us") / 1000).cast("bigint"))
-    lagged = chunked_lag(times, SERIES, ["us"], "us", "_ms", chunk_ms=6 * 3_600_000,
-                         out="prev_us")
-    gaps = lagged.select(*SERIES, ((F.col("us") - F.col("prev_us")) / 1000.0).alias("gap"))
-    counts = gaps.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples")).where(
-        F.col("samples") >= 2)
-    med = exact_median(gaps, SERIES, "gap", "median_gap_ms")
-    cond = [counts[c].eqNullSafe(med[c]) for c in SERIES]
-    out = counts.join(med, cond).select(*[counts[c] for c in SERIES], "samples", "median_gap_ms")
-    return out.select(*SERIES, "samples", "median_gap_ms",
-                      (F.col("median_gap_ms") > bucket_ms).alias("too_coarse"))
+    us = F.unix_micros("ts")
+    times = docs.select(*SERIES, us.alias("us"), F.floor(us / (6 * HOUR * 1000)).alias("chunk"))
+    counts = gap_counts(times, docs.count(), SERIES, "us", "chunk")
+    gaps = counted_median(counts.withColumn("gap", F.col("gap") / 1000.0), SERIES, "gap", "times", "median_gap_ms")
+    return gaps.select(*SERIES, (F.col("times") + 1).alias("samples"), "median_gap_ms",
+                       (F.col("median_gap_ms") > bucket_ms).alias("too_coarse"))
 
 
 SAMPLING_GAP_CHECK_SQL = """

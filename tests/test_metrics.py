@@ -66,3 +66,22 @@ def test_exact_median_matches_numpy(spark):
         vals = [v for k, v in rows if k == g and v is not None]
         want[g] = float(np.median(vals)) if vals else None
     assert got == want
+
+
+def test_gaps_between_times_in_small_partitions(spark, monkeypatch):
+    import random
+    from collections import Counter
+
+    from gaugeworks.operators import series
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
+    rng = random.Random(3)
+    # made-up series: a null name, repeated times, pauses over several chunks of 50, a single time
+    times = [(s, rng.choice([0, 700, 1500]) + rng.randrange(120)) for s in ("a", None, "b") for _ in range(400)] + [("c", 5)]
+    df = spark.createDataFrame([(s, t, t // 50) for s, t in times], "s string, at long, chunk long")
+    out = series.gap_counts(df, len(times), ["s"], "at", "chunk")
+    want = Counter()
+    for name in {s for s, _ in times}:
+        mine = sorted({t for s, t in times if s == name})
+        want.update((name, b - a) for a, b in zip(mine, mine[1:]))
+    assert {(r.s, r.gap): r.times for r in out.collect()} == want
+    assert "REPARTITION_BY_NUM" in out._jdf.queryExecution().toString()
