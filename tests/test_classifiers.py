@@ -80,3 +80,28 @@ def test_classifier_jobs_run(spark):
     assert all(abs(r.s - 1) < 1e-6 for r in sums)
     det = c.classifier_detection(spark, root)
     assert det.columns == ["host", "minute", "anomaly_type"]
+
+
+def test_slope_of_the_perceptron_equals_differences_of_its_loss():
+    import numpy as np
+
+    from gaugeworks.operators.perceptron import loss_and_slope
+    rng, sizes = np.random.default_rng(5), [3, 4, 2, 3]
+    w, x, y = rng.normal(size=16 + 10 + 9), rng.normal(size=(20, 3)), rng.integers(0, 3, 20)
+    loss = lambda v: loss_and_slope(v, sizes, x, y)[0]
+    steps = np.eye(len(w)) * 1e-6
+    near = [(loss(w + s) - loss(w - s)) / 2e-6 for s in steps]
+    assert np.allclose(loss_and_slope(w, sizes, x, y)[1:], near, atol=1e-6)
+
+
+def test_perceptron_fits_as_well_as_the_estimator(spark):
+    import random
+    rng = random.Random(4)
+    # made-up rows: three rings around the origin, with a few wrong labels
+    points = [(i, rng.uniform(-3, 3), rng.uniform(-3, 3)) for i in range(600)]
+    rows = cf.prepared(spark.createDataFrame(
+        [(i, a, b, rng.randrange(3) if i % 50 == 0 else min(2, int((a * a + b * b) ** 0.5))) for i, a, b in points],
+        "id int, a double, b double, label int").coalesce(1), ["a", "b"]).cache()
+    ours = cf.accuracy_value(cf.fit("mlp", rows, 3, 2, 7, hidden=(8, 5), max_iter=60).transform(rows))
+    theirs = cf.accuracy_value(cf.estimator("mlp", 3, 2, 7, hidden=(8, 5), max_iter=60).fit(rows).transform(rows))
+    assert ours > 0.9 and ours >= theirs - 0.02
